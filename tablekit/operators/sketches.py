@@ -43,7 +43,9 @@ def heavy_hitters(
     a count is off by at most about 3.5 / max_items_tracked of the rows.
     Returns ``item`` and ``count`` ordered by count descending, then item.
     """
-    top = df.select(F.approx_top_k(F.col(item), F.lit(k), F.lit(max_items_tracked)).alias("top"))
+    top = df.select(
+        F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(max_items_tracked)).alias("top")
+    )
     return (
         top.select(F.explode("top").alias("entry"))
         .select(F.col("entry.item").alias(item), F.col("entry.count").alias("count"))
