@@ -47,6 +47,15 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+# The stored summary once every day has been processed, in SQL over the trips table.
+INCREMENTAL_YEARLY_REFRESH_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, vendor_id,
+       count(*) AS total_trips, sum(trip_distance) AS sum_distance,
+       count(trip_distance) AS n_distance, avg(trip_distance) AS avg_distance
+FROM trips GROUP BY 1, 2
+"""
+
+
 @dataclass(frozen=True)
 class Progress:
     version: int
