@@ -225,7 +225,7 @@ def trips_clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the clean load on the feed in ``source_dir``; return the clean trips table."""
     report = clean_load(
         spark,
-        read_trips(spark, source_dir),
+        read_trips(spark, source_dir, declared=False),
         _result_table(spark, "trips_clean"),
         _result_table(spark, "trips_quarantine"),
     )
@@ -375,4 +375,4 @@ def trips_schema_drift(
     listed = listing.columns.join(tables, "table_id", "left_semi").select(
         "column_name", "type_text"
     )
-    return schema_drift(spark, read_trips(spark, source_dir), listed)
+    return schema_drift(spark, read_trips(spark, source_dir, declared=False), listed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tablekit.sources.tables import read_parquet
 
@@ -18,6 +19,55 @@ SCHEMAS = "meta_schemas"
 TABLES = "meta_tables"
 COLUMNS = "meta_columns"
 
+_NTZ = T.TimestampNTZType()
+
+# Columns and types of the four listing tables, declared so reads skip footer inference.
+LISTING_SCHEMAS = {
+    CATALOGS: T.StructType(
+        [
+            T.StructField("catalog_name", T.StringType()),
+            T.StructField("comment", T.StringType()),
+            T.StructField("owner", T.StringType()),
+            T.StructField("created_at", _NTZ),
+        ]
+    ),
+    SCHEMAS: T.StructType(
+        [
+            T.StructField("schema_id", T.LongType()),
+            T.StructField("catalog_name", T.StringType()),
+            T.StructField("schema_name", T.StringType()),
+            T.StructField("comment", T.StringType()),
+            T.StructField("owner", T.StringType()),
+            T.StructField("created_at", _NTZ),
+        ]
+    ),
+    TABLES: T.StructType(
+        [
+            T.StructField("table_id", T.LongType()),
+            T.StructField("schema_id", T.LongType()),
+            T.StructField("catalog_name", T.StringType()),
+            T.StructField("schema_name", T.StringType()),
+            T.StructField("table_name", T.StringType()),
+            T.StructField("table_type", T.StringType()),
+            T.StructField("comment", T.StringType()),
+            T.StructField("owner", T.StringType()),
+            T.StructField("storage_location", T.StringType()),
+            T.StructField("created_at", _NTZ),
+            T.StructField("updated_at", _NTZ),
+        ]
+    ),
+    COLUMNS: T.StructType(
+        [
+            T.StructField("table_id", T.LongType()),
+            T.StructField("ordinal_position", T.IntegerType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("type_text", T.StringType()),
+            T.StructField("comment", T.StringType()),
+            T.StructField("nullable", T.BooleanType()),
+        ]
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -42,8 +92,8 @@ class Listing:
 def read_listing(spark: SparkSession, source_dir: str) -> Listing:
     """Read the listing export stored as Parquet files in ``source_dir``."""
     return Listing(
-        catalogs=read_parquet(spark, source_dir, CATALOGS),
-        schemas=read_parquet(spark, source_dir, SCHEMAS),
-        raw_tables=read_parquet(spark, source_dir, TABLES),
-        raw_columns=read_parquet(spark, source_dir, COLUMNS),
+        catalogs=read_parquet(spark, source_dir, CATALOGS, LISTING_SCHEMAS[CATALOGS]),
+        schemas=read_parquet(spark, source_dir, SCHEMAS, LISTING_SCHEMAS[SCHEMAS]),
+        raw_tables=read_parquet(spark, source_dir, TABLES, LISTING_SCHEMAS[TABLES]),
+        raw_columns=read_parquet(spark, source_dir, COLUMNS, LISTING_SCHEMAS[COLUMNS]),
     )

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablekit import workspace
 
@@ -21,9 +22,16 @@ def parquet_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Lazily read table ``name`` from ``source_dir``."""
-    return spark.read.parquet(parquet_path(source_dir, name))
+def read_parquet(
+    spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Lazily read table ``name`` from ``source_dir``.
+
+    With a declared ``schema`` the read skips inferring it from file footers,
+    which otherwise costs a Spark job per read.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(parquet_path(source_dir, name))
 
 
 def quote(identifier: str) -> str:

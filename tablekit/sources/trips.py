@@ -51,6 +51,10 @@ def check_schema(df: DataFrame, expected: T.StructType = TRIPS_SCHEMA) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def read_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazily read the trip feed from ``source_dir``."""
-    return read_parquet(spark, source_dir, TRIPS)
+def read_trips(spark: SparkSession, source_dir: str, declared: bool = True) -> DataFrame:
+    """Lazily read the trip feed from ``source_dir``.
+
+    ``declared`` reads with the known schema instead of inferring it; a job
+    that must validate the files' own schema passes ``declared=False``.
+    """
+    return read_parquet(spark, source_dir, TRIPS, TRIPS_SCHEMA if declared else None)
