@@ -24,7 +24,7 @@ from tablekit.functions.columns import (
     micros_between,
     type_family,
 )
-from tablekit.sources.listing import Listing
+from tablekit.sources.listing import Listing, name_condition
 
 VIEW_TYPES = ("VIEW", "MATERIALIZED_VIEW")
 DEFAULT_LIMIT = 50
@@ -93,7 +93,7 @@ def list_tables(
     check_limit(limit)
     in_schema = (F.col("catalog_name") == F.lit(catalog)) & (F.col("schema_name") == F.lit(schema))
     _require(listing.schemas.filter(in_schema), f"schema {catalog}.{schema}")
-    rows = listing.tables.filter(in_schema)
+    rows = listing.tables_where(in_schema)
     ordered = first_rows(rows, [F.col("table_name"), F.col("table_id")], limit)
     return ordered.select(
         F.col("table_name").alias("name"), empty_if_null("table_type").alias("table_type")
@@ -105,12 +105,16 @@ def describe_table(listing: Listing, name: str) -> DataFrame:
 
     ``columns`` is an array of (name, type, comment) structs by position; a
     table without column rows gets an empty array.  An unknown name raises.
+    The matching table ids (one per listed table of that name) are looked up
+    first, so only their column rows are read.
     """
-    matches = listing.tables.filter(
-        full_name("catalog_name", "schema_name", "table_name") == F.lit(name)
+    matches = listing.tables_where(name_condition(name)).select(
+        "table_id", "catalog_name", "schema_name", "table_name", "table_type", "comment"
     )
-    _require(matches, f"table {name!r}")
-    columns = listing.columns.select(
+    ids = [row["table_id"] for row in matches.select("table_id").collect()]
+    if not ids:
+        raise CatalogObjectNotFound(f"table {name!r} is not in the catalog listing")
+    columns = listing.columns_of(ids).select(
         "table_id",
         F.struct(
             F.col("ordinal_position").alias("position"),
@@ -120,8 +124,7 @@ def describe_table(listing: Listing, name: str) -> DataFrame:
         ).alias("column"),
     )
     described = (
-        matches.select("table_id", "catalog_name", "schema_name", "table_name", "table_type", "comment")
-        .join(columns, "table_id", "left")
+        matches.join(columns, "table_id", "left")
         .groupBy("table_id", "catalog_name", "schema_name", "table_name", "table_type", "comment")
         .agg(F.array_sort(F.collect_list("column")).alias("columns"))
     )

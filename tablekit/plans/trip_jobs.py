@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tablekit import workspace
 from tablekit.functions.columns import strip_white_space
 from tablekit.plans.trip_reports import DROPOFF, PICKUP, trips_by_year_and_vendor, zip_ranking
-from tablekit.sources.listing import read_listing
+from tablekit.sources.listing import name_condition, read_listing
 from tablekit.sources.tables import (
     quote,
     records,
@@ -369,10 +369,6 @@ def trips_schema_drift(
 ) -> DataFrame:
     """Differences between the trips table's real columns and its listed description."""
     listing = read_listing(spark, source_dir)
-    tables = listing.tables.filter(
-        F.concat_ws(".", "catalog_name", "schema_name", "table_name") == F.lit(full_name)
-    ).select("table_id")
-    listed = listing.columns.join(tables, "table_id", "left_semi").select(
-        "column_name", "type_text"
-    )
+    ids = [row["table_id"] for row in listing.tables_where(name_condition(full_name)).select("table_id").collect()]
+    listed = listing.columns_of(ids).select("column_name", "type_text")
     return schema_drift(spark, read_trips(spark, source_dir, declared=False), listed)

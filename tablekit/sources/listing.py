@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.sources.tables import read_parquet
@@ -88,6 +89,41 @@ class Listing:
         """One row per (table id, ordinal position)."""
         return self.raw_columns.dropDuplicates(["table_id", "ordinal_position"])
 
+    def tables_where(self, condition: Column) -> DataFrame:
+        """Listed tables matching ``condition``, one row per table id.
+
+        The condition is applied before copies are dropped, so plain
+        comparisons reach the Parquet scan instead of waiting for a shuffle.
+        """
+        return self.raw_tables.filter(condition).dropDuplicates(["table_id"])
+
+    def columns_of(self, table_ids: list[int]) -> DataFrame:
+        """Listed columns of the given tables, one row per (table id, position).
+
+        The ids become an ``IN`` filter pushed into the Parquet scan.
+        """
+        return (
+            self.raw_columns.filter(F.col("table_id").isin(table_ids))
+            .dropDuplicates(["table_id", "ordinal_position"])
+        )
+
+
+def name_condition(full_name: str) -> Column:
+    """Match a three-part name ``catalog.schema.table`` against the listed names.
+
+    A name of exactly three dot-separated parts becomes three equality tests,
+    which Parquet can use to skip data; any other name is compared whole.
+    """
+    parts = full_name.split(".")
+    if len(parts) == 3:
+        return (
+            (F.col("catalog_name") == F.lit(parts[0]))
+            & (F.col("schema_name") == F.lit(parts[1]))
+            & (F.col("table_name") == F.lit(parts[2]))
+        )
+    joined = F.concat(F.col("catalog_name"), F.lit("."), F.col("schema_name"), F.lit("."), F.col("table_name"))
+    return joined == F.lit(full_name)
+
 
 def read_listing(spark: SparkSession, source_dir: str) -> Listing:
     """Read the listing export stored as Parquet files in ``source_dir``."""
