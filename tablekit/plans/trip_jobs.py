@@ -24,7 +24,7 @@ from tablekit.sources.tables import (
     results_schema,
     write_table,
 )
-from tablekit.sources.trips import TRIP_COLUMNS, TRIPS, check_schema, read_trips
+from tablekit.sources.trips import TRIP_COLUMNS, TRIPS, TRIPS_SCHEMA, check_schema, read_trips
 
 
 def _trips_table(spark: SparkSession, source_dir: str) -> str:
@@ -188,35 +188,63 @@ class LoadReport:
     rejected_rows: int
     clean_table: str
     quarantine_table: str
+    location: str
+
+
+QUARANTINE_SCHEMA = T.StructType(TRIPS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+
+
+def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Make ``name`` an external Parquet table with ``schema`` over the files at ``location``.
+
+    An earlier table of that name is dropped from the catalog; being external,
+    its files are left where they are.
+    """
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '"
+        + location.replace("'", "\\'")
+        + "'"
+    )
 
 
 def clean_load(
-    spark: SparkSession, trips: DataFrame, clean_table: str, quarantine_table: str
+    spark: SparkSession,
+    trips: DataFrame,
+    clean_table: str,
+    quarantine_table: str,
+    location: str | None = None,
 ) -> LoadReport:
     """Validate the feed, quarantine bad records with a reason, store the clean trips.
 
-    The schema is checked before any row is read.  Deduplicated, classified
-    rows are checkpointed once to the shared folder; both tables and the
-    counts are then written from that stored copy.
+    The schema is checked before any row is read.  The feed is deduplicated
+    and classified in one pass and written once, partitioned by status; the
+    clean and quarantine tables are the two partitions, so the data is neither
+    read nor written twice.  Each run writes to a fresh ``location`` and then
+    repoints both tables at it.
     """
     check_schema(trips)
-    workspace.ensure_checkpoint_dir(spark)
-    staged = dedupe_trips(trips).withColumn("reason", reject_reason()).checkpoint(eager=True)
-    clean = staged.filter(F.col("reason").isNull()).select(
-        *[
-            F.upper(strip_white_space(c)).alias(c) if c == "store_and_fwd_flag" else F.col(c)
-            for c in TRIP_COLUMNS
-        ]
+    location = location or workspace.fresh_folder(spark, "trips-clean-load")
+    reason = F.col("reason")
+    classified = dedupe_trips(trips).withColumn("reason", reject_reason())
+    flag = F.when(
+        reason.isNull(), F.upper(strip_white_space("store_and_fwd_flag"))
+    ).otherwise(F.col("store_and_fwd_flag"))
+    classified.select(
+        *[flag.alias(c) if c == "store_and_fwd_flag" else F.col(c) for c in TRIP_COLUMNS],
+        reason,
+        F.when(reason.isNull(), "clean").otherwise("quarantine").alias("status"),
+    ).write.partitionBy("status").parquet(location)
+    point_table(spark, clean_table, f"{location}/status=clean", TRIPS_SCHEMA)
+    point_table(spark, quarantine_table, f"{location}/status=quarantine", QUARANTINE_SCHEMA)
+    report = LoadReport(
+        spark.read.table(clean_table).count(),
+        spark.read.table(quarantine_table).count(),
+        clean_table,
+        quarantine_table,
+        location,
     )
-    write_table(clean, clean_table, mode="overwrite")
-    write_table(staged.filter(F.col("reason").isNotNull()), quarantine_table, mode="overwrite")
-    counts = {
-        row["clean"]: row["n"]
-        for row in staged.groupBy(F.col("reason").isNull().alias("clean"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    report = LoadReport(counts.get(True, 0), counts.get(False, 0), clean_table, quarantine_table)
     print(f"clean rows: {report.clean_rows}, rejected rows: {report.rejected_rows}")
     return report
 
