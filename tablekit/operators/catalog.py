@@ -53,7 +53,7 @@ def _require(df: DataFrame, what: str) -> None:
 
 def table_names(listing: Listing) -> DataFrame:
     """``table_id`` and ``full_name`` of every listed table."""
-    return listing.tables.select(
+    return listing.tables_with("catalog_name", "schema_name", "table_name").select(
         "table_id", full_name("catalog_name", "schema_name", "table_name").alias("full_name")
     )
 
@@ -93,7 +93,7 @@ def list_tables(
     check_limit(limit)
     in_schema = (F.col("catalog_name") == F.lit(catalog)) & (F.col("schema_name") == F.lit(schema))
     _require(listing.schemas.filter(in_schema), f"schema {catalog}.{schema}")
-    rows = listing.tables_where(in_schema)
+    rows = listing.tables_with("table_name", "table_type", where=in_schema)
     ordered = first_rows(rows, [F.col("table_name"), F.col("table_id")], limit)
     return ordered.select(
         F.col("table_name").alias("name"), empty_if_null("table_type").alias("table_type")
@@ -108,13 +108,14 @@ def describe_table(listing: Listing, name: str) -> DataFrame:
     The matching table ids (one per listed table of that name) are looked up
     first, so only their column rows are read.
     """
-    matches = listing.tables_where(name_condition(name)).select(
-        "table_id", "catalog_name", "schema_name", "table_name", "table_type", "comment"
+    matches = listing.tables_with(
+        "catalog_name", "schema_name", "table_name", "table_type", "comment",
+        where=name_condition(name),
     )
     ids = [row["table_id"] for row in matches.select("table_id").collect()]
     if not ids:
         raise CatalogObjectNotFound(f"table {name!r} is not in the catalog listing")
-    columns = listing.columns_of(ids).select(
+    columns = listing.columns_of(ids, "column_name", "type_text", "comment").select(
         "table_id",
         F.struct(
             F.col("ordinal_position").alias("position"),
@@ -144,12 +145,12 @@ def catalog_overview(listing: Listing) -> DataFrame:
     schemas = listing.schemas.groupBy("catalog_name").agg(
         F.count_distinct("schema_id").alias("n_schemas")
     )
-    tables = listing.tables.groupBy("catalog_name").agg(
+    tables = listing.tables_with("catalog_name", "table_type").groupBy("catalog_name").agg(
         F.count(F.lit(1)).alias("n_tables"),
         F.count(F.when(F.upper("table_type").isin(*VIEW_TYPES), True)).alias("n_views"),
     )
     columns = (
-        listing.tables.select("table_id", "catalog_name")
+        listing.tables_with("catalog_name")
         .join(columns_per_table(listing), "table_id")
         .groupBy("catalog_name")
         .agg(F.sum("n_columns").alias("n_columns"))
@@ -171,7 +172,7 @@ def catalog_overview(listing: Listing) -> DataFrame:
 
 def owner_inventory(listing: Listing) -> DataFrame:
     """Per owner (NULL is one owner): tables owned and how many lack a comment."""
-    return listing.tables.groupBy("owner").agg(
+    return listing.tables_with("owner", "comment").groupBy("owner").agg(
         F.count(F.lit(1)).alias("n_tables"),
         F.count(F.when(is_blank("comment"), True)).alias("n_undocumented"),
     )
@@ -179,7 +180,7 @@ def owner_inventory(listing: Listing) -> DataFrame:
 
 def case_colliding_columns(listing: Listing) -> DataFrame:
     """Columns of one table whose names are equal when lower-cased, with their positions."""
-    folded = listing.columns.select(
+    folded = listing.columns_with("column_name").select(
         "table_id", "ordinal_position", F.lower("column_name").alias("folded_name")
     )
     groups = (
@@ -198,7 +199,8 @@ def case_colliding_columns(listing: Listing) -> DataFrame:
 def tables_created_by_month(listing: Listing) -> DataFrame:
     """Tables created per catalog and calendar month, by catalog, year and month."""
     return (
-        listing.tables.select(
+        listing.tables_with("catalog_name", "created_at")
+        .select(
             "catalog_name",
             calendar_year("created_at").alias("created_year"),
             calendar_month("created_at").alias("created_month"),
@@ -211,7 +213,8 @@ def tables_created_by_month(listing: Listing) -> DataFrame:
 
 def column_inventory(listing: Listing) -> DataFrame:
     """One row per listed column of every listed table, with the table's full name."""
-    return listing.columns.join(table_names(listing), "table_id").select(
+    columns = listing.columns_with("column_name", "type_text", "comment", "nullable")
+    return columns.join(table_names(listing), "table_id").select(
         "table_id",
         "full_name",
         "ordinal_position",
@@ -225,9 +228,8 @@ def column_inventory(listing: Listing) -> DataFrame:
 def schema_table_counts(listing: Listing) -> DataFrame:
     """Distinct tables per catalog, schema and upper-cased type (NULL type kept)."""
     return (
-        listing.tables.select(
-            "catalog_name", "schema_name", F.upper("table_type").alias("table_type")
-        )
+        listing.tables_with("catalog_name", "schema_name", "table_type")
+        .select("catalog_name", "schema_name", F.upper("table_type").alias("table_type"))
         .groupBy("catalog_name", "schema_name", "table_type")
         .agg(F.count(F.lit(1)).alias("n_tables"))
     )
@@ -235,7 +237,10 @@ def schema_table_counts(listing: Listing) -> DataFrame:
 
 def undocumented_tables(listing: Listing) -> DataFrame:
     """Tables and views whose comment is missing, empty or only white space."""
-    return listing.tables.filter(is_blank("comment")).select(
+    tables = listing.tables_with(
+        "catalog_name", "schema_name", "table_name", "table_type", "owner", "comment"
+    )
+    return tables.filter(is_blank("comment")).select(
         "table_id",
         full_name("catalog_name", "schema_name", "table_name").alias("full_name"),
         "table_type",
@@ -247,8 +252,8 @@ def column_search(listing: Listing, needle: str) -> DataFrame:
     """Columns whose name contains ``needle`` as plain text, ignoring case."""
     if not needle:
         raise ValueError("needle must be a non-empty text")
-    matches = listing.columns.filter(
-        F.lower("column_name").contains(F.lower(F.lit(needle)))
+    matches = listing.columns_with(
+        "column_name", "type_text", where=F.lower("column_name").contains(F.lower(F.lit(needle)))
     )
     return matches.join(table_names(listing), "table_id").select(
         "table_id", "full_name", "ordinal_position", "column_name", "type_text"
@@ -258,7 +263,8 @@ def column_search(listing: Listing, needle: str) -> DataFrame:
 def column_type_census(listing: Listing) -> DataFrame:
     """Columns and tables per declared type family (``decimal``, ``map``, ``string``...)."""
     return (
-        listing.columns.select("table_id", type_family("type_text").alias("type_family"))
+        listing.columns_with("type_text")
+        .select("table_id", type_family("type_text").alias("type_family"))
         .groupBy("type_family")
         .agg(
             F.count(F.lit(1)).alias("n_columns"),
@@ -281,10 +287,13 @@ def widest_tables(listing: Listing, k: int = 20) -> DataFrame:
 
 def stale_tables(listing: Listing, as_of: dt.datetime | str, days: int = 365) -> DataFrame:
     """Tables whose last change (update, else creation) is over ``days`` days before ``as_of``."""
-    reference = F.lit(str(as_of)).cast("timestamp_ntz")
+    cutoff = F.lit(str(as_of)).cast("timestamp_ntz")
     last_change = F.coalesce(F.col("updated_at"), F.col("created_at"))
-    idle_micros = micros_between(last_change, reference)
-    return listing.tables.filter(idle_micros > F.lit(days * MICROS_PER_DAY)).select(
+    idle_micros = micros_between(last_change, cutoff)
+    tables = listing.tables_with(
+        "catalog_name", "schema_name", "table_name", "table_type", "owner", "created_at", "updated_at"
+    )
+    return tables.filter(idle_micros > F.lit(days * MICROS_PER_DAY)).select(
         "table_id",
         full_name("catalog_name", "schema_name", "table_name").alias("full_name"),
         "table_type",

@@ -220,7 +220,7 @@ def widest_tables(spark: SparkSession, source_dir: str, k: int = 20) -> DataFram
     return catalog.widest_tables(read_listing(spark, source_dir), k)
 
 
-# Reference time and idle period of the stale-table review run by default.
+# As-of time and idle period of the stale-table review run by default.
 STALE_AS_OF = dt.datetime(2020, 1, 1)
 STALE_DAYS = 365
 

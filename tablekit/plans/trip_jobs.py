@@ -142,12 +142,13 @@ TRIPS_DEDUP_SQL = "SELECT DISTINCT * FROM trips"
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip id.  Re-deliveries of a trip are identical rows.
+    """One row per trip.  Re-deliveries of a trip are identical rows, so this is a distinct.
 
-    Planned as an aggregate on ``trip_id`` with a partial step per input split,
-    so copies meeting in one split, however many, collapse before the shuffle.
+    Planned as a hash aggregate keyed by the row with a partial step per input
+    split, so copies meeting in one split, however many, collapse before the
+    shuffle; no sort is involved.
     """
-    return trips.dropDuplicates(["trip_id"])
+    return trips.distinct()
 
 
 def trips_dedup(spark: SparkSession, source_dir: str, output_name: str = "trips_deduped") -> DataFrame:
@@ -397,6 +398,6 @@ def trips_schema_drift(
 ) -> DataFrame:
     """Differences between the trips table's real columns and its listed description."""
     listing = read_listing(spark, source_dir)
-    ids = [row["table_id"] for row in listing.tables_where(name_condition(full_name)).select("table_id").collect()]
-    listed = listing.columns_of(ids).select("column_name", "type_text")
+    ids = [row["table_id"] for row in listing.tables_with(where=name_condition(full_name)).collect()]
+    listed = listing.columns_of(ids, "column_name", "type_text").select("column_name", "type_text")
     return schema_drift(spark, read_trips(spark, source_dir, declared=False), listed)

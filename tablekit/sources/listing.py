@@ -1,8 +1,8 @@
 """The catalog listing export: catalogs, schemas, tables and columns as tables.
 
 The listing service pages overlap, so tables and columns can be listed twice,
-identically.  ``tables`` and ``columns`` return one row per table id and per
-(table id, position); every catalog query starts from them.
+identically.  ``tables_with`` and ``columns_with`` return one row per table id
+and per (table id, position); every catalog query starts from them.
 """
 
 from __future__ import annotations
@@ -79,33 +79,25 @@ class Listing:
     raw_tables: DataFrame
     raw_columns: DataFrame
 
-    @property
-    def tables(self) -> DataFrame:
-        """One row per table id (copies of a listed table are identical)."""
-        return self.raw_tables.dropDuplicates(["table_id"])
+    def tables_with(self, *cols: str, where: Column | None = None) -> DataFrame:
+        """``table_id`` and ``cols`` of every listed table (matching ``where``), once each.
 
-    @property
-    def columns(self) -> DataFrame:
-        """One row per (table id, ordinal position)."""
-        return self.raw_columns.dropDuplicates(["table_id", "ordinal_position"])
-
-    def tables_where(self, condition: Column) -> DataFrame:
-        """Listed tables matching ``condition``, one row per table id.
-
-        The condition is applied before copies are dropped, so plain
-        comparisons reach the Parquet scan instead of waiting for a shuffle.
+        Copies of a listed table are identical rows, so a distinct over the
+        chosen columns keeps one per table id.  It is planned as a hash
+        aggregate on just those columns, with ``where`` applied first so plain
+        comparisons reach the Parquet scan.
         """
-        return self.raw_tables.filter(condition).dropDuplicates(["table_id"])
+        rows = self.raw_tables if where is None else self.raw_tables.filter(where)
+        return rows.select("table_id", *cols).distinct()
 
-    def columns_of(self, table_ids: list[int]) -> DataFrame:
-        """Listed columns of the given tables, one row per (table id, position).
+    def columns_with(self, *cols: str, where: Column | None = None) -> DataFrame:
+        """``table_id``, ``ordinal_position`` and ``cols`` of every listed column, once each."""
+        rows = self.raw_columns if where is None else self.raw_columns.filter(where)
+        return rows.select("table_id", "ordinal_position", *cols).distinct()
 
-        The ids become an ``IN`` filter pushed into the Parquet scan.
-        """
-        return (
-            self.raw_columns.filter(F.col("table_id").isin(table_ids))
-            .dropDuplicates(["table_id", "ordinal_position"])
-        )
+    def columns_of(self, table_ids: list[int], *cols: str) -> DataFrame:
+        """Listed columns of the given tables; the ids become an ``IN`` filter on the scan."""
+        return self.columns_with(*cols, where=F.col("table_id").isin(table_ids))
 
 
 def name_condition(full_name: str) -> Column:
