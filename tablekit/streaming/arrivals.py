@@ -8,6 +8,24 @@ from pyspark.sql import types as T
 from tablekit.sources.trips import TRIPS_SCHEMA
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to run a stateful stream in.
+
+    A stream fixes its number of state partitions, from
+    ``spark.sql.shuffle.partitions``, when its checkpoint is first written.
+    Given ``state_partitions``, the stream runs in a sibling session (same
+    cluster, own SQL settings) with that many, and the caller's session is
+    left unchanged.  Keep the number the same across restarts of one checkpoint.
+    """
+    if state_partitions is None:
+        return spark
+    if state_partitions < 1:
+        raise ValueError("state_partitions must be positive")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def read_arrivals(
     spark: SparkSession,
     landing: str,

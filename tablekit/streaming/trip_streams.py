@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import calendar_year
-from tablekit.streaming.arrivals import read_arrivals
+from tablekit.streaming.arrivals import read_arrivals, stream_session
 from tablekit.streaming.running import current_result, run_running_aggregate
 
 PICKUP = "tpep_pickup_datetime"
 
 
 def yearly_summary_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Trips and mean distance per pickup year and vendor, kept current; returns the result."""
-    stream = read_arrivals(spark, landing).select(
+    stream = read_arrivals(stream_session(spark, state_partitions), landing).select(
         calendar_year(PICKUP).alias("trip_year"), "vendor_id", "trip_distance"
     )
     run_running_aggregate(
@@ -35,10 +39,14 @@ def yearly_summary_stream(
 
 
 def vendor_summary_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Trips and mean distance per vendor, kept current; returns the result."""
-    stream = read_arrivals(spark, landing).select("vendor_id", "trip_distance")
+    stream = read_arrivals(stream_session(spark, state_partitions), landing).select("vendor_id", "trip_distance")
     run_running_aggregate(
         stream,
         ["vendor_id"],
@@ -50,13 +58,17 @@ def vendor_summary_stream(
 
 
 def zip_ranking_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Trips and rounded mean distance per pickup zip, kept current; returns the result.
 
     The stored result is unordered; readers rank it by trips, then zip.
     """
-    stream = read_arrivals(spark, landing).select("pickup_zip", "trip_distance")
+    stream = read_arrivals(stream_session(spark, state_partitions), landing).select("pickup_zip", "trip_distance")
     run_running_aggregate(
         stream,
         ["pickup_zip"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import instant_wall_clock, wall_clock_instant
-from tablekit.streaming.arrivals import read_arrivals
+from tablekit.streaming.arrivals import read_arrivals, stream_session
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -41,10 +41,12 @@ def run_hourly_pickups(
     checkpoint: str,
     delay: str = "1 day",
     until_caught_up: bool = True,
+    state_partitions: int | None = None,
 ):
     """Emit each closed hour's count to the Parquet sink at ``output``."""
+    arrivals = read_arrivals(stream_session(spark, state_partitions), landing)
     writer = (
-        hourly_pickup_counts(read_arrivals(spark, landing), delay)
+        hourly_pickup_counts(arrivals, delay)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", output)
@@ -74,8 +76,13 @@ def hourly_pickups(spark: SparkSession, output: str, checkpoint: str) -> DataFra
 
 
 def hourly_pickups_watermarked(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, delay: str = "1 day"
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    delay: str = "1 day",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run the hourly count over everything that has arrived; return all hours counted."""
-    run_hourly_pickups(spark, landing, output, checkpoint, delay)
+    run_hourly_pickups(spark, landing, output, checkpoint, delay, state_partitions=state_partitions)
     return hourly_pickups(spark, output, checkpoint)
