@@ -33,7 +33,9 @@ OUTCOME_SCHEMA = T.StructType(
 
 
 def _run_one(spark: SparkSession, name: str, task: Task) -> tuple[str, float, str | None]:
-    spark.sparkContext.setJobGroup(name, f"task {name}", interruptOnCancel=True)
+    context = spark.sparkContext
+    previous = context.getLocalProperty("spark.job.description")
+    context.setLocalProperty("spark.job.description", f"task {name}")
     started = time.monotonic()
     try:
         if isinstance(task, str):
@@ -43,6 +45,8 @@ def _run_one(spark: SparkSession, name: str, task: Task) -> tuple[str, float, st
         return "succeeded", time.monotonic() - started, None
     except Exception:
         return "failed", time.monotonic() - started, traceback.format_exc(limit=3)
+    finally:
+        context.setLocalProperty("spark.job.description", previous)
 
 
 def run_tasks(
