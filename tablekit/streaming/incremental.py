@@ -140,10 +140,16 @@ def refresh(
     version = progress.version + 1
     target = f"{store}/summary/v{version:08d}-{uuid.uuid4().hex[:8]}"
     merge_partials(stored, day_partials(new)).write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(version, through, target)], PROGRESS_SCHEMA).write.mode(
-        "append"
-    ).json(f"{store}/progress")
-    return Progress(version, through, target)
+    progress = Progress(version, through, target)
+    commit_progress(spark, store, progress)
+    return progress
+
+
+def commit_progress(spark: SparkSession, store: str, progress: Progress) -> None:
+    """Append one progress record; the version it names becomes current."""
+    spark.createDataFrame(
+        [(progress.version, progress.last_day, progress.summary)], PROGRESS_SCHEMA
+    ).write.mode("append").json(f"{store}/progress")
 
 
 def stored_summary(spark: SparkSession, store: str) -> DataFrame:

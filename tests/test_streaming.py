@@ -131,3 +131,47 @@ def test_incremental_registered_run_matches_full_summary(spark, odd, tmp_path):
     result = incremental.incremental_yearly_refresh(spark, odd, str(tmp_path / "store"))
     assert_same(result, odd, INCREMENTAL_SQL.format(end="9999-01-01"))
 
+
+
+def test_incremental_refresh_resumes_after_a_stop(spark, odd, tmp_path, monkeypatch):
+    trips = spark.read.parquet(os.path.join(odd, "trips.parquet"))
+    days = [r["day"] for r in incremental.arrival_days(trips).collect()]
+    store = str(tmp_path / "store")
+    incremental.refresh(spark, trips, store, days[len(days) // 2])
+
+    def stop(*_):
+        raise RuntimeError("stopped before the progress record was written")
+
+    monkeypatch.setattr(incremental, "commit_progress", stop)
+    with pytest.raises(RuntimeError):
+        incremental.refresh(spark, trips, store, days[-1])
+    monkeypatch.undo()
+    assert incremental.read_progress(spark, store).last_day == days[len(days) // 2]
+    incremental.refresh(spark, trips, store, days[-1])
+    assert_same(incremental.stored_summary(spark, store), odd, INCREMENTAL_SQL.format(end="9999-01-01"))
+
+
+def test_hourly_restart_keeps_closed_hours_closed(spark, odd, tmp_path):
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    paths = _arrival_files(odd, str(staged), 6)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, path in enumerate(paths[:3]):
+        os.rename(path, landing / f"arrival_{i:03d}")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    watermarked.run_hourly_pickups(spark, f"{landing}/arrival_*", out, cp, state_partitions=4)
+    closed_first = {r["window_start"]: r["trips"] for r in spark.read.parquet(out).collect()}
+    for i, path in enumerate(paths[3:], start=3):
+        os.rename(path, landing / f"arrival_{i:03d}")
+    watermarked.run_hourly_pickups(spark, f"{landing}/arrival_*", out, cp, state_partitions=4)
+    closed = spark.read.parquet(out).collect()
+    starts = [r["window_start"] for r in closed]
+    assert len(starts) == len(set(starts))
+    after = {r["window_start"]: r["trips"] for r in closed}
+    assert all(after[w] == n for w, n in closed_first.items())
+    combined = watermarked.hourly_pickups(spark, out, cp).collect()
+    assert len({r["window_start"] for r in combined}) == len(combined)
+    frame = pq.read_table(os.path.join(odd, "trips.parquet")).to_pandas()
+    kept = frame[frame["tpep_pickup_datetime"].notna() & (frame["tpep_pickup_datetime"] <= frame["ingested_at"])]
+    assert sum(r["trips"] for r in combined) <= len(kept)
