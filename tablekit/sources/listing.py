@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.sources.tables import read_parquet
+from tablekit.sources.tables import quote, read_parquet
 
 CATALOGS = "meta_catalogs"
 SCHEMAS = "meta_schemas"
@@ -125,3 +125,32 @@ def read_listing(spark: SparkSession, source_dir: str) -> Listing:
         raw_tables=read_parquet(spark, source_dir, TABLES, LISTING_SCHEMAS[TABLES]),
         raw_columns=read_parquet(spark, source_dir, COLUMNS, LISTING_SCHEMAS[COLUMNS]),
     )
+
+
+def store_listing(
+    spark: SparkSession, listing: Listing, schema: str, buckets: int = 64
+) -> None:
+    """Store a listing as catalog tables in ``schema``, tables and columns bucketed by id.
+
+    Bucketing ``meta_tables`` and ``meta_columns`` by ``table_id`` into the same
+    number of buckets co-locates every table with its columns: dropping
+    listed copies and joining columns to tables then need no shuffle.  Each
+    table is replaced if it exists.
+    """
+    def name(table: str) -> str:
+        return f"{quote(schema)}.{quote(table)}"
+
+    listing.catalogs.write.format("parquet").mode("overwrite").saveAsTable(name(CATALOGS))
+    listing.schemas.write.format("parquet").mode("overwrite").saveAsTable(name(SCHEMAS))
+    for frame, table in ((listing.raw_tables, TABLES), (listing.raw_columns, COLUMNS)):
+        frame.write.format("parquet").mode("overwrite").bucketBy(buckets, "table_id").sortBy(
+            "table_id"
+        ).saveAsTable(name(table))
+
+
+def read_stored_listing(spark: SparkSession, schema: str) -> Listing:
+    """The listing stored by ``store_listing`` in ``schema``."""
+    def table(name: str) -> DataFrame:
+        return spark.read.table(f"{quote(schema)}.{quote(name)}")
+
+    return Listing(table(CATALOGS), table(SCHEMAS), table(TABLES), table(COLUMNS))
