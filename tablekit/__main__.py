@@ -44,6 +44,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "yearly_top_zips": trip_reports.yearly_top_zips,
     "zip_pair_ranking": trip_reports.zip_pair_ranking,
     "late_arrival_report": trip_reports.late_arrival_report,
+    "vendor_daily_activity": trip_reports.vendor_daily_activity,
+    "held_record_lateness": trip_reports.held_record_lateness,
     "approx_distinct_zips_by_vendor": approx_reports.approx_distinct_zips_by_vendor,
     "approx_unique_trips_by_year": approx_reports.approx_unique_trips_by_year,
     "approx_zip_ranking": approx_reports.approx_zip_ranking,

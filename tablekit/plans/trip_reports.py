@@ -20,6 +20,7 @@ from tablekit.functions.columns import (
     calendar_year,
     micros_between,
     minutes_between,
+    strip_white_space,
 )
 from tablekit.operators.summaries import (
     ranked_summary,
@@ -257,3 +258,66 @@ def late_arrival_report(
         )
     )
 
+
+
+VENDOR_DAILY_ACTIVITY_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, vendor_id, count(*) AS trips,
+       sum(trip_distance) AS miles, sum(fare_amount) AS fares
+FROM trips GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+
+def vendor_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, miles and fares per pickup day and vendor, for operations dashboards.
+
+    Every row counts, repeated deliveries included; sums skip NULLs.
+    """
+    trips = read_trips(spark, source_dir)
+    return (
+        trips.select(F.to_date(PICKUP).alias("pickup_date"), "vendor_id", "trip_distance", "fare_amount")
+        .groupBy("pickup_date", "vendor_id")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_distance").alias("miles"),
+            F.sum("fare_amount").alias("fares"),
+        )
+        .orderBy(F.asc_nulls_first("pickup_date"), F.asc_nulls_first("vendor_id"))
+    )
+
+
+HELD_RECORD_LATENESS_SQL = """
+SELECT vendor_id, upper(trim(store_and_fwd_flag)) = 'Y' AS held, count(*) AS n_rows,
+       avg(lag_us) / 3600000000.0::DOUBLE AS avg_lag_hours,
+       max(lag_us) / 3600000000.0::DOUBLE AS max_lag_hours
+FROM (SELECT vendor_id, store_and_fwd_flag,
+             epoch_us(ingested_at) - epoch_us(coalesce(tpep_dropoff_datetime, tpep_pickup_datetime))
+               AS lag_us
+      FROM trips) t
+GROUP BY 1, 2
+"""
+
+
+def held_record_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late held (store-and-forward) records arrive compared with live ones, per vendor.
+
+    ``held`` is the flag trimmed and upper-cased equal to Y (NULL when the flag
+    is missing).  A record's lag is its arrival minus its dropoff time, or
+    pickup time when the dropoff is missing; the hours are means and maxima of
+    those lags.  This is the figure to size a stream's watermark delay with.
+    """
+    trips = read_trips(spark, source_dir)
+    lag = micros_between(F.coalesce(F.col(DROPOFF), F.col(PICKUP)), F.col("ingested_at"))
+    hours = F.lit(3_600_000_000.0)
+    return (
+        trips.select(
+            "vendor_id",
+            (F.upper(strip_white_space("store_and_fwd_flag")) == F.lit("Y")).alias("held"),
+            lag.alias("lag_us"),
+        )
+        .groupBy("vendor_id", "held")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            (F.avg("lag_us") / hours).alias("avg_lag_hours"),
+            (F.max("lag_us") / hours).alias("max_lag_hours"),
+        )
+    )

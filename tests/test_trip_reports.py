@@ -17,6 +17,8 @@ CASES = [
     ("yearly_top_zips", trip_reports.yearly_top_zips, trip_reports.YEARLY_TOP_ZIPS_SQL, False),
     ("zip_pair_ranking", trip_reports.zip_pair_ranking, trip_reports.ZIP_PAIR_RANKING_SQL, ORDERED),
     ("late_arrival_report", trip_reports.late_arrival_report, trip_reports.LATE_ARRIVAL_REPORT_SQL, False),
+    ("vendor_daily_activity", trip_reports.vendor_daily_activity, trip_reports.VENDOR_DAILY_ACTIVITY_SQL, ORDERED),
+    ("held_record_lateness", trip_reports.held_record_lateness, trip_reports.HELD_RECORD_LATENESS_SQL, False),
     ("trips_quality_report", trip_jobs.trips_quality_report, trip_jobs.TRIPS_QUALITY_REPORT_SQL, False),
     ("trips_schema_drift", trip_jobs.trips_schema_drift, trip_jobs.TRIPS_SCHEMA_DRIFT_SQL, False),
 ]
