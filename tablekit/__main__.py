@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "column_type_census": catalog_reports.column_type_census,
     "widest_tables": catalog_reports.widest_tables,
     "stale_tables": catalog_reports.stale_tables,
+    "catalog_growth_by_schema": catalog_reports.catalog_growth_by_schema,
 }
 
 

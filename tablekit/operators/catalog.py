@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import (
@@ -301,3 +301,28 @@ def stale_tables(listing: Listing, as_of: dt.datetime | str, days: int = 365) ->
         last_change.alias("last_change"),
         (idle_micros / F.lit(MICROS_PER_DAY)).cast("bigint").alias("idle_days"),
     )
+
+
+def catalog_growth_by_schema(listing: Listing) -> DataFrame:
+    """Tables created per schema and calendar month, with the schema's running total.
+
+    The running total is a window over the monthly counts, so it sorts a few
+    rows per schema, never the tables themselves.
+    """
+    monthly = (
+        listing.tables_with("catalog_name", "schema_name", "created_at")
+        .select(
+            "catalog_name",
+            "schema_name",
+            calendar_year("created_at").alias("created_year"),
+            calendar_month("created_at").alias("created_month"),
+        )
+        .groupBy("catalog_name", "schema_name", "created_year", "created_month")
+        .agg(F.count(F.lit(1)).alias("n_created"))
+    )
+    growth = (
+        Window.partitionBy("catalog_name", "schema_name")
+        .orderBy("created_year", "created_month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return monthly.withColumn("n_total", F.sum("n_created").over(growth))

@@ -243,3 +243,20 @@ def stale_tables(
 ) -> DataFrame:
     """Tables not changed for ``days`` days before ``as_of``, for cleanup reviews."""
     return catalog.stale_tables(read_listing(spark, source_dir), as_of, days)
+
+
+CATALOG_GROWTH_BY_SCHEMA_SQL = """
+SELECT catalog_name, schema_name, created_year, created_month, n_created,
+       CAST(sum(n_created) OVER (PARTITION BY catalog_name, schema_name
+                                 ORDER BY created_year, created_month
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_total
+FROM (SELECT catalog_name, schema_name, CAST(year(created_at) AS INTEGER) AS created_year,
+             CAST(month(created_at) AS INTEGER) AS created_month,
+             count(DISTINCT table_id) AS n_created
+      FROM meta_tables GROUP BY 1, 2, 3, 4) m
+"""
+
+
+def catalog_growth_by_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables created per schema and month, with each schema's running total."""
+    return catalog.catalog_growth_by_schema(read_listing(spark, source_dir))

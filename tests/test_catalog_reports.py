@@ -23,6 +23,7 @@ CASES = [
     ("column_type_census", cr.column_type_census, cr.COLUMN_TYPE_CENSUS_SQL, False),
     ("widest_tables", cr.widest_tables, cr.WIDEST_TABLES_SQL, True),
     ("stale_tables", cr.stale_tables, cr.STALE_TABLES_SQL, False),
+    ("catalog_growth_by_schema", cr.catalog_growth_by_schema, cr.CATALOG_GROWTH_BY_SCHEMA_SQL, False),
 ]
 
 
