@@ -33,9 +33,8 @@ OUTCOME_SCHEMA = T.StructType(
 
 
 def _run_one(spark: SparkSession, name: str, task: Task) -> tuple[str, float, str | None]:
-    context = spark.sparkContext
-    previous = context.getLocalProperty("spark.job.description")
-    context.setLocalProperty("spark.job.description", f"task {name}")
+    tag = "task-" + (name.replace(",", "_") or "unnamed")
+    spark.addTag(tag)
     started = time.monotonic()
     try:
         if isinstance(task, str):
@@ -46,7 +45,7 @@ def _run_one(spark: SparkSession, name: str, task: Task) -> tuple[str, float, st
     except Exception:
         return "failed", time.monotonic() - started, traceback.format_exc(limit=3)
     finally:
-        context.setLocalProperty("spark.job.description", previous)
+        spark.removeTag(tag)
 
 
 def run_tasks(

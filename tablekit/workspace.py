@@ -2,7 +2,9 @@
 
 On a cluster every executor must reach these folders, so the root is the
 shared folder the cluster names in ``spark.checkpoint.dir``.  Only a local
-session without that setting gets a private folder, made here once.
+session without that setting gets a private folder, made here once.  The
+settings are read through ``spark.conf``, so a remote (Spark Connect)
+session works as well as a classic one.
 """
 
 from __future__ import annotations
@@ -14,42 +16,49 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Names this process's folders when the session reports no application id.
+_PROCESS_ID = uuid.uuid4().hex
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.master", "").startswith("local")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, as named by ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder.  A local session with
-    neither gets a fresh folder of its own; a cluster session must name one.
+    A local session without the setting falls back to its context's
+    checkpoint folder, or gets a fresh folder of its own; a cluster session
+    must name one.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    if not _is_local(spark):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"set {_CHECKPOINT_KEY} to a folder every executor can reach"
-        )
     folder = tempfile.mkdtemp(prefix="tablekit-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder; return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    if spark.conf.get(_CHECKPOINT_KEY, None):
+        return
     root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{root}/rdd-checkpoints")
 
 
 def session_folder(spark: SparkSession) -> str:
     """A folder private to this Spark application inside the shared root."""
-    return f"{shared_root(spark)}/tablekit/{spark.sparkContext.applicationId}"
+    app = spark.conf.get("spark.app.id", None) or _PROCESS_ID
+    return f"{shared_root(spark)}/tablekit/{app}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
