@@ -145,12 +145,13 @@ def catalog_overview(listing: Listing) -> DataFrame:
     schemas = listing.schemas.groupBy("catalog_name").agg(
         F.count_distinct("schema_id").alias("n_schemas")
     )
-    tables = listing.tables_with("catalog_name", "table_type").groupBy("catalog_name").agg(
+    listed = listing.tables_with("catalog_name", "table_type")
+    tables = listed.groupBy("catalog_name").agg(
         F.count(F.lit(1)).alias("n_tables"),
         F.count(F.when(F.upper("table_type").isin(*VIEW_TYPES), True)).alias("n_views"),
     )
     columns = (
-        listing.tables_with("catalog_name")
+        listed.select("table_id", "catalog_name")
         .join(columns_per_table(listing), "table_id")
         .groupBy("catalog_name")
         .agg(F.sum("n_columns").alias("n_columns"))
