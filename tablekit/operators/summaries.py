@@ -113,6 +113,18 @@ def top_k_per_group(
 def share_within(
     df: DataFrame, group_cols: Sequence[str], count_col: str, share_name: str = "share"
 ) -> DataFrame:
-    """Add ``count_col`` divided by its total over rows with equal ``group_cols``."""
-    window = Window.partitionBy(*group_cols)
-    return df.withColumn(share_name, F.col(count_col) / F.sum(count_col).over(window))
+    """Add ``count_col`` divided by its total over rows with equal ``group_cols``.
+
+    Totals come from a partially aggregated ``groupBy`` joined back on the
+    group columns (NULL matching NULL), so no task ever holds a whole group,
+    however many rows it has.
+    """
+    totals = df.groupBy(*group_cols).agg(F.sum(count_col).alias("_group_total"))
+    renamed = totals.select(
+        *[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group_cols)], "_group_total"
+    )
+    condition = [df[c].eqNullSafe(renamed[f"_group_{i}"]) for i, c in enumerate(group_cols)]
+    joined = df.join(renamed, condition, "inner")
+    return joined.select(
+        *df.columns, (F.col(count_col) / F.col("_group_total")).alias(share_name)
+    )

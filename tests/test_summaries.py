@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.operators.summaries import count_rows
+from tablekit.operators.summaries import count_rows, share_within
 from tablekit.plans.trip_reports import trips_by_vendor, trips_by_year_and_vendor, zip_ranking
 
 SCHEMA = "tpep_pickup_datetime timestamp_ntz, vendor_id bigint, pickup_zip bigint, trip_distance double"
@@ -82,3 +82,17 @@ def test_yearly_plan_reads_three_columns_without_python(spark, sf01):
     plan = trips_by_year_and_vendor(trips)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<vendor_id:bigint,tpep_pickup_datetime:timestamp_ntz,trip_distance:double>" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_shares_with_hot_and_null_groups(spark):
+    # One group holds most rows; NULL is a group of its own.
+    rows = [("hot", "a", 90), ("hot", "b", 10), (None, "a", 3), (None, "b", 1), ("cold", "a", 5)]
+    counts = spark.createDataFrame(rows, "grp string, item string, n bigint")
+    got = {(r.grp, r.item): r.share for r in share_within(counts, ["grp"], "n").collect()}
+    assert got == {
+        ("hot", "a"): 0.9,
+        ("hot", "b"): 0.1,
+        (None, "a"): 0.75,
+        (None, "b"): 0.25,
+        ("cold", "a"): 1.0,
+    }
