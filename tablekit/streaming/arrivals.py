@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 
 from tablekit.sources.trips import TRIPS_SCHEMA
 
+# Files read per micro-batch unless the caller says otherwise.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
     """The session to run a stateful stream in.
@@ -30,12 +33,14 @@ def read_arrivals(
     spark: SparkSession,
     landing: str,
     schema: T.StructType = TRIPS_SCHEMA,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the Parquet files under ``landing`` (a folder or glob), oldest first.
 
     ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in
-    arrival order instead of in one batch.
+    arrival order in several batches rather than one.  Summaries do not depend
+    on the order within a batch, and a watermark only gets more cautious with
+    larger batches, so the bound trades latency for per-batch overhead.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch is not None:

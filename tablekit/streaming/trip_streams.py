@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import calendar_year
-from tablekit.streaming.arrivals import read_arrivals, stream_session
+from tablekit.streaming.arrivals import DEFAULT_FILES_PER_BATCH, read_arrivals, stream_session
 from tablekit.streaming.running import current_result, run_running_aggregate
 
 PICKUP = "tpep_pickup_datetime"
@@ -23,9 +23,10 @@ def yearly_summary_stream(
     output: str,
     checkpoint: str,
     state_partitions: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Trips and mean distance per pickup year and vendor, kept current; returns the result."""
-    stream = read_arrivals(stream_session(spark, state_partitions), landing).select(
+    stream = read_arrivals(stream_session(spark, state_partitions), landing, files_per_batch=files_per_batch).select(
         calendar_year(PICKUP).alias("trip_year"), "vendor_id", "trip_distance"
     )
     run_running_aggregate(
@@ -44,9 +45,10 @@ def vendor_summary_stream(
     output: str,
     checkpoint: str,
     state_partitions: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Trips and mean distance per vendor, kept current; returns the result."""
-    stream = read_arrivals(stream_session(spark, state_partitions), landing).select("vendor_id", "trip_distance")
+    stream = read_arrivals(stream_session(spark, state_partitions), landing, files_per_batch=files_per_batch).select("vendor_id", "trip_distance")
     run_running_aggregate(
         stream,
         ["vendor_id"],
@@ -63,12 +65,13 @@ def zip_ranking_stream(
     output: str,
     checkpoint: str,
     state_partitions: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Trips and rounded mean distance per pickup zip, kept current; returns the result.
 
     The stored result is unordered; readers rank it by trips, then zip.
     """
-    stream = read_arrivals(stream_session(spark, state_partitions), landing).select("pickup_zip", "trip_distance")
+    stream = read_arrivals(stream_session(spark, state_partitions), landing, files_per_batch=files_per_batch).select("pickup_zip", "trip_distance")
     run_running_aggregate(
         stream,
         ["pickup_zip"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import instant_wall_clock, wall_clock_instant
-from tablekit.streaming.arrivals import read_arrivals, stream_session
+from tablekit.streaming.arrivals import DEFAULT_FILES_PER_BATCH, read_arrivals, stream_session
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -42,9 +42,12 @@ def run_hourly_pickups(
     delay: str = "1 day",
     until_caught_up: bool = True,
     state_partitions: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ):
     """Emit each closed hour's count to the Parquet sink at ``output``."""
-    arrivals = read_arrivals(stream_session(spark, state_partitions), landing)
+    arrivals = read_arrivals(
+        stream_session(spark, state_partitions), landing, files_per_batch=files_per_batch
+    )
     writer = (
         hourly_pickup_counts(arrivals, delay)
         .writeStream.format("parquet")
@@ -82,7 +85,16 @@ def hourly_pickups_watermarked(
     checkpoint: str,
     delay: str = "1 day",
     state_partitions: int | None = None,
+    files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the hourly count over everything that has arrived; return all hours counted."""
-    run_hourly_pickups(spark, landing, output, checkpoint, delay, state_partitions=state_partitions)
+    run_hourly_pickups(
+        spark,
+        landing,
+        output,
+        checkpoint,
+        delay,
+        state_partitions=state_partitions,
+        files_per_batch=files_per_batch,
+    )
     return hourly_pickups(spark, output, checkpoint)

@@ -62,12 +62,12 @@ def test_running_summaries_survive_restart(spark, request, tmp_path, folder):
         "zip": (trip_streams.zip_ranking_stream, ZIP_SQL),
     }
     for name, (run, _) in runs.items():
-        run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"))
+        run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"), files_per_batch=1)
     for i, path in enumerate(paths[2:], start=2):
         os.rename(path, landing / f"arrival_{i:03d}")
     for name, (run, sql) in runs.items():
-        result = run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"))
-        again = run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"))
+        result = run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"), files_per_batch=1)
+        again = run(spark, glob, str(tmp_path / name / "out"), str(tmp_path / name / "cp"), files_per_batch=1)
         tolerance = 0.01 + 1e-9 if name == "zip" else 0.0
         assert_same(result, source, sql, rounding_tolerance=tolerance)
         assert_same(again, source, sql, rounding_tolerance=tolerance)
@@ -78,7 +78,7 @@ def test_hourly_pickups_within_watermark_bounds(spark, odd, tmp_path):
     staged.mkdir()
     _arrival_files(odd, str(staged), 6)
     result = watermarked.hourly_pickups_watermarked(
-        spark, f"{staged}/arrival_*", str(tmp_path / "out"), str(tmp_path / "cp")
+        spark, f"{staged}/arrival_*", str(tmp_path / "out"), str(tmp_path / "cp"), files_per_batch=1
     )
     got = {r["window_start"]: r["trips"] for r in result.collect()}
     assert len(got) == result.count()
@@ -160,11 +160,15 @@ def test_hourly_restart_keeps_closed_hours_closed(spark, odd, tmp_path):
     for i, path in enumerate(paths[:3]):
         os.rename(path, landing / f"arrival_{i:03d}")
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    watermarked.run_hourly_pickups(spark, f"{landing}/arrival_*", out, cp, state_partitions=4)
+    watermarked.run_hourly_pickups(
+        spark, f"{landing}/arrival_*", out, cp, state_partitions=4, files_per_batch=1
+    )
     closed_first = {r["window_start"]: r["trips"] for r in spark.read.parquet(out).collect()}
     for i, path in enumerate(paths[3:], start=3):
         os.rename(path, landing / f"arrival_{i:03d}")
-    watermarked.run_hourly_pickups(spark, f"{landing}/arrival_*", out, cp, state_partitions=4)
+    watermarked.run_hourly_pickups(
+        spark, f"{landing}/arrival_*", out, cp, state_partitions=4, files_per_batch=1
+    )
     closed = spark.read.parquet(out).collect()
     starts = [r["window_start"] for r in closed]
     assert len(starts) == len(set(starts))
@@ -175,3 +179,13 @@ def test_hourly_restart_keeps_closed_hours_closed(spark, odd, tmp_path):
     frame = pq.read_table(os.path.join(odd, "trips.parquet")).to_pandas()
     kept = frame[frame["tpep_pickup_datetime"].notna() & (frame["tpep_pickup_datetime"] <= frame["ingested_at"])]
     assert sum(r["trips"] for r in combined) <= len(kept)
+
+
+def test_larger_batches_give_the_same_summary(spark, odd, tmp_path):
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    _arrival_files(odd, str(staged), 5)
+    result = trip_streams.vendor_summary_stream(
+        spark, f"{staged}/arrival_*", str(tmp_path / "out"), str(tmp_path / "cp")
+    )
+    assert_same(result, odd, VENDOR_SQL)
