@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_arrival_report": trip_reports.late_arrival_report,
     "vendor_daily_activity": trip_reports.vendor_daily_activity,
     "held_record_lateness": trip_reports.held_record_lateness,
+    "yearly_zip_flows": trip_reports.yearly_zip_flows,
     "approx_distinct_zips_by_vendor": approx_reports.approx_distinct_zips_by_vendor,
     "approx_unique_trips_by_year": approx_reports.approx_unique_trips_by_year,
     "approx_zip_ranking": approx_reports.approx_zip_ranking,
@@ -63,6 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "widest_tables": catalog_reports.widest_tables,
     "stale_tables": catalog_reports.stale_tables,
     "catalog_growth_by_schema": catalog_reports.catalog_growth_by_schema,
+    "column_documentation_by_schema": catalog_reports.column_documentation_by_schema,
 }
 
 

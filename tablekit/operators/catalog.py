@@ -327,3 +327,18 @@ def catalog_growth_by_schema(listing: Listing) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return monthly.withColumn("n_total", F.sum("n_created").over(growth))
+
+
+def column_documentation_by_schema(listing: Listing) -> DataFrame:
+    """Per schema: listed columns of its listed tables, and how many carry a real comment."""
+    columns = listing.columns_with("comment")
+    tables = listing.tables_with("catalog_name", "schema_name")
+    return (
+        columns.join(tables, "table_id")
+        .groupBy("catalog_name", "schema_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_columns"),
+            F.count(F.when(~is_blank("comment"), True)).alias("n_documented"),
+        )
+        .withColumn("documented_share", F.col("n_documented") / F.col("n_columns"))
+    )

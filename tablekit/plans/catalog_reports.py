@@ -260,3 +260,20 @@ FROM (SELECT catalog_name, schema_name, CAST(year(created_at) AS INTEGER) AS cre
 def catalog_growth_by_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tables created per schema and month, with each schema's running total."""
     return catalog.catalog_growth_by_schema(read_listing(spark, source_dir))
+
+
+COLUMN_DOCUMENTATION_BY_SCHEMA_SQL = f"""
+WITH t AS (SELECT DISTINCT table_id, catalog_name, schema_name FROM meta_tables),
+     c AS (SELECT DISTINCT table_id, ordinal_position, comment FROM meta_columns)
+SELECT t.catalog_name, t.schema_name, count(*) AS n_columns,
+       count(*) FILTER (WHERE c.comment IS NOT NULL AND NOT regexp_matches(c.comment, '^{_WS}*$'))
+         AS n_documented,
+       CAST(count(*) FILTER (WHERE c.comment IS NOT NULL AND NOT regexp_matches(c.comment, '^{_WS}*$'))
+            AS DOUBLE) / count(*) AS documented_share
+FROM c JOIN t USING (table_id) GROUP BY 1, 2
+"""
+
+
+def column_documentation_by_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns per schema and how many of them are documented."""
+    return catalog.column_documentation_by_schema(read_listing(spark, source_dir))

@@ -321,3 +321,22 @@ def held_record_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
             (F.max("lag_us") / hours).alias("max_lag_hours"),
         )
     )
+
+
+YEARLY_ZIP_FLOWS_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, pickup_zip, dropoff_zip,
+       count(*) AS trips, avg(trip_distance) AS avg_distance
+FROM trips GROUP BY 1, 2, 3
+"""
+
+
+def yearly_zip_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean distance per pickup year and ordered (pickup, dropoff) zip pair.
+
+    Every pair that occurs is returned, NULL zips included as values; pairs
+    that never occur are not invented.
+    """
+    trips = read_trips(spark, source_dir).withColumn("trip_year", calendar_year(PICKUP))
+    return summarize(
+        trips, ["trip_year", "pickup_zip", "dropoff_zip"], "trip_distance", "trips", "avg_distance"
+    )

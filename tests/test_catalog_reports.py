@@ -24,6 +24,7 @@ CASES = [
     ("widest_tables", cr.widest_tables, cr.WIDEST_TABLES_SQL, True),
     ("stale_tables", cr.stale_tables, cr.STALE_TABLES_SQL, False),
     ("catalog_growth_by_schema", cr.catalog_growth_by_schema, cr.CATALOG_GROWTH_BY_SCHEMA_SQL, False),
+    ("column_documentation_by_schema", cr.column_documentation_by_schema, cr.COLUMN_DOCUMENTATION_BY_SCHEMA_SQL, False),
 ]
 
 

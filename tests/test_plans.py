@@ -25,6 +25,7 @@ TRIP_REPORTS = [
     trip_reports.late_arrival_report,
     trip_reports.vendor_daily_activity,
     trip_reports.held_record_lateness,
+    trip_reports.yearly_zip_flows,
     trip_jobs.trips_quality_report,
     approx_reports.approx_distinct_zips_by_vendor,
     approx_reports.approx_unique_trips_by_year,
@@ -45,6 +46,7 @@ CATALOG_REPORTS = [
     catalog_reports.widest_tables,
     catalog_reports.stale_tables,
     catalog_reports.catalog_growth_by_schema,
+    catalog_reports.column_documentation_by_schema,
 ]
 
 
