@@ -5,6 +5,12 @@ folder.  Each micro-batch appends the groups it changed, tagged with the batch
 id, to an append-only output table; the current result is the latest row of
 each group.  A batch replayed after a failure appends identical rows under
 the same id, so it can never double-count, and nothing is ever deleted.
+
+So that reads do not grow with the stream's age, ``compact`` stores the
+current result as a snapshot in ``<output>/_snapshots/upto=<batch>`` (hidden
+from readers of the table itself).  Readers take the latest snapshot plus the
+log rows of later batches; each batch's files hold one batch id, so the
+filter on it skips older files by their statistics.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
 
 
 def _append_changes(output: str):
@@ -48,6 +56,9 @@ def run_running_aggregate(
     spark.createDataFrame([], aggregated.schema).withColumn(
         BATCH_ID, F.lit(None).cast("bigint")
     ).write.mode("append").parquet(output)
+    spark.createDataFrame([], aggregated.schema).write.mode("append").parquet(
+        f"{output}/{SNAPSHOTS}/upto=-1"
+    )
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -60,11 +71,45 @@ def run_running_aggregate(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, DataFrame]:
+    snapshots = spark.read.parquet(f"{output}/{SNAPSHOTS}")
+    upto = snapshots.agg(F.max(UPTO)).first()[0]
+    upto = -1 if upto is None else upto
+    return upto, snapshots.filter(F.col(UPTO) == upto).drop(UPTO)
+
+
+def _latest_rows(
+    spark: SparkSession, output: str, keys: Sequence[str], through: int | None = None
+) -> DataFrame:
+    upto, snapshot = _latest_snapshot(spark, output)
+    log = spark.read.parquet(output).filter(F.col(BATCH_ID) > upto)
+    if through is not None:
+        log = log.filter(F.col(BATCH_ID) <= through)
+    rows = log.unionByName(snapshot.withColumn(BATCH_ID, F.lit(upto).cast("bigint")))
+    values = [c for c in rows.columns if c not in keys and c != BATCH_ID]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("latest"))
+    return latest.select(*keys, *[F.col("latest")[c].alias(c) for c in values])
+
+
 def current_result(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
     """The latest stored row of every group in a running-aggregate table."""
-    stored = spark.read.parquet(output)
-    values = [c for c in stored.columns if c not in keys and c != BATCH_ID]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), BATCH_ID).alias("latest")
+    return _latest_rows(spark, output, keys)
+
+
+def compact(spark: SparkSession, output: str, keys: Sequence[str]) -> int:
+    """Snapshot the current result so later reads skip the log up to now.
+
+    Safe while the stream runs: the snapshot covers batches up to the last
+    one already stored, and later batches are read from the log.  Returns the
+    last batch id the snapshot covers (-1 when nothing was stored yet).
+    """
+    through = spark.read.parquet(output).agg(F.max(BATCH_ID)).first()[0]
+    if through is None:
+        return -1
+    upto, _ = _latest_snapshot(spark, output)
+    if through <= upto:
+        return upto
+    _latest_rows(spark, output, keys, through).write.mode("errorifexists").parquet(
+        f"{output}/{SNAPSHOTS}/upto={through}"
     )
-    return latest.select(*keys, *[F.col("latest")[c].alias(c) for c in values])
+    return through

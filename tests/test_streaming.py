@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablekit.streaming import incremental, trip_streams, watermarked
+from tablekit.streaming.running import compact, current_result
 from tests.oracle import assert_same
 
 YEARLY_SQL = """
@@ -189,3 +190,25 @@ def test_larger_batches_give_the_same_summary(spark, odd, tmp_path):
         spark, f"{staged}/arrival_*", str(tmp_path / "out"), str(tmp_path / "cp")
     )
     assert_same(result, odd, VENDOR_SQL)
+
+
+def test_compaction_keeps_the_result(spark, odd, tmp_path):
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    paths = _arrival_files(odd, str(staged), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    glob = f"{landing}/arrival_*"
+    for i, path in enumerate(paths[:2]):
+        os.rename(path, landing / f"arrival_{i:03d}")
+    trip_streams.zip_ranking_stream(spark, glob, out, cp, files_per_batch=1)
+    first = compact(spark, out, ["pickup_zip"])
+    assert first >= 1
+    assert compact(spark, out, ["pickup_zip"]) == first
+    for i, path in enumerate(paths[2:], start=2):
+        os.rename(path, landing / f"arrival_{i:03d}")
+    result = trip_streams.zip_ranking_stream(spark, glob, out, cp, files_per_batch=1)
+    assert_same(result, odd, ZIP_SQL, rounding_tolerance=0.01 + 1e-9)
+    assert compact(spark, out, ["pickup_zip"]) > first
+    assert_same(current_result(spark, out, ["pickup_zip"]), odd, ZIP_SQL, rounding_tolerance=0.01 + 1e-9)
