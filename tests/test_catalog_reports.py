@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
+from tablekit.operators.catalog import CatalogObjectNotFound
 from tablekit.plans import catalog_reports as cr
 from tests.oracle import assert_same
 
@@ -33,3 +35,33 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, query, sql, ordered):
     source = request.getfixturevalue(folder)
     assert_same(query(spark, source), source, sql, ordered)
+
+
+def test_lookups_raise_and_limits(spark, sf01):
+    with pytest.raises(CatalogObjectNotFound):
+        cr.list_schemas(spark, sf01, "no_such_catalog")
+    with pytest.raises(CatalogObjectNotFound):
+        cr.list_tables(spark, sf01, "main", "no_such_schema")
+    with pytest.raises(CatalogObjectNotFound):
+        cr.describe_table(spark, sf01, "main.taxi.no_such_table")
+    with pytest.raises(ValueError):
+        cr.list_catalogs(spark, sf01, -1)
+    assert cr.list_catalogs(spark, sf01, 0).count() == 0
+    assert cr.list_catalogs(spark, sf01, None).count() == 9
+    assert cr.list_catalogs(spark, sf01, 3).count() == 3
+    with pytest.raises(ValueError):
+        cr.column_search(spark, sf01, "")
+
+
+def test_table_without_columns_is_described(spark, sf01):
+    con = duckdb.connect()
+    name = con.execute(
+        f"SELECT t.catalog_name || '.' || t.schema_name || '.' || t.table_name "
+        f"FROM '{sf01}/meta_tables.parquet' t "
+        f"WHERE t.table_id NOT IN (SELECT table_id FROM '{sf01}/meta_columns.parquet') "
+        "AND t.catalog_name NOT LIKE '%.%' AND t.schema_name NOT LIKE '%.%' AND t.table_name NOT LIKE '%.%' "
+        "ORDER BY t.table_id LIMIT 1"
+    ).fetchone()[0]
+    rows = cr.describe_table(spark, sf01, name).collect()
+    assert rows and all(r["columns"] == [] for r in rows)
+    assert all(r["name"] == name for r in rows)
