@@ -330,15 +330,26 @@ def catalog_growth_by_schema(listing: Listing) -> DataFrame:
 
 
 def column_documentation_by_schema(listing: Listing) -> DataFrame:
-    """Per schema: listed columns of its listed tables, and how many carry a real comment."""
-    columns = listing.columns_with("comment")
+    """Per schema: listed columns of its listed tables, and how many carry a real comment.
+
+    Column rows are counted per table first, so the join to the tables moves
+    one row per table, however wide a table is.
+    """
+    per_table = (
+        listing.columns_with("comment")
+        .groupBy("table_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_columns"),
+            F.count(F.when(~is_blank("comment"), True)).alias("n_documented"),
+        )
+    )
     tables = listing.tables_with("catalog_name", "schema_name")
     return (
-        columns.join(tables, "table_id")
+        per_table.join(tables, "table_id")
         .groupBy("catalog_name", "schema_name")
         .agg(
-            F.count(F.lit(1)).alias("n_columns"),
-            F.count(F.when(~is_blank("comment"), True)).alias("n_documented"),
+            F.sum("n_columns").alias("n_columns"),
+            F.sum("n_documented").alias("n_documented"),
         )
         .withColumn("documented_share", F.col("n_documented") / F.col("n_columns"))
     )
