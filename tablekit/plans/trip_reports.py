@@ -285,6 +285,29 @@ def vendor_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+VENDOR_HOURLY_PROFILE_SQL = """
+SELECT vendor_id, hour(tpep_pickup_datetime) AS pickup_hour, count(*) AS trips,
+       avg(fare_amount) AS avg_fare
+FROM trips GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+
+def vendor_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean fare per vendor and hour of day over the whole feed, for shift planning.
+
+    ``pickup_hour`` is 0-23 on the pickup wall clock (NULL without a pickup
+    time).  Every row counts, repeated deliveries included; the mean skips
+    NULL fares.
+    """
+    trips = read_trips(spark, source_dir)
+    return (
+        trips.select("vendor_id", F.hour(PICKUP).alias("pickup_hour"), "fare_amount")
+        .groupBy("vendor_id", "pickup_hour")
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"))
+        .orderBy(F.asc_nulls_first("vendor_id"), F.asc_nulls_first("pickup_hour"))
+    )
+
+
 HELD_RECORD_LATENESS_SQL = """
 SELECT vendor_id, upper(trim(store_and_fwd_flag)) = 'Y' AS held, count(*) AS n_rows,
        avg(lag_us) / 3600000000.0::DOUBLE AS avg_lag_hours,

@@ -24,6 +24,7 @@ TRIP_REPORTS = [
     trip_reports.zip_pair_ranking,
     trip_reports.late_arrival_report,
     trip_reports.vendor_daily_activity,
+    trip_reports.vendor_hourly_profile,
     trip_reports.held_record_lateness,
     trip_reports.yearly_zip_flows,
     trip_jobs.trips_quality_report,

@@ -18,6 +18,7 @@ CASES = [
     ("zip_pair_ranking", trip_reports.zip_pair_ranking, trip_reports.ZIP_PAIR_RANKING_SQL, ORDERED),
     ("late_arrival_report", trip_reports.late_arrival_report, trip_reports.LATE_ARRIVAL_REPORT_SQL, False),
     ("vendor_daily_activity", trip_reports.vendor_daily_activity, trip_reports.VENDOR_DAILY_ACTIVITY_SQL, ORDERED),
+    ("vendor_hourly_profile", trip_reports.vendor_hourly_profile, trip_reports.VENDOR_HOURLY_PROFILE_SQL, ORDERED),
     ("yearly_zip_flows", trip_reports.yearly_zip_flows, trip_reports.YEARLY_ZIP_FLOWS_SQL, False),
     ("held_record_lateness", trip_reports.held_record_lateness, trip_reports.HELD_RECORD_LATENESS_SQL, False),
     ("trips_quality_report", trip_jobs.trips_quality_report, trip_jobs.TRIPS_QUALITY_REPORT_SQL, False),
