@@ -277,3 +277,8 @@ FROM c JOIN t USING (table_id) GROUP BY 1, 2
 def column_documentation_by_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns per schema and how many of them are documented."""
     return catalog.column_documentation_by_schema(read_listing(spark, source_dir))
+
+
+def table_column_changes(spark: SparkSession, before_dir: str, after_dir: str) -> DataFrame:
+    """Columns added, dropped or retyped between the listing exports in two folders."""
+    return catalog.column_changes(read_listing(spark, before_dir), read_listing(spark, after_dir))
