@@ -6,6 +6,7 @@
     python -m tablekit schemas main [--listing /data/tables]
     python -m tablekit tables main taxi [--listing /data/tables]
     python -m tablekit describe main.taxi.trips [--listing /data/tables]
+    python -m tablekit changes /exports/before /exports/after
 
 Catalog lookups read the listing export in ``--listing`` when given, else the
 session's own catalog.  The session comes from ``SparkSession.builder``, so
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "zip_pair_ranking": trip_reports.zip_pair_ranking,
     "late_arrival_report": trip_reports.late_arrival_report,
     "vendor_daily_activity": trip_reports.vendor_daily_activity,
+    "vendor_hourly_profile": trip_reports.vendor_hourly_profile,
     "held_record_lateness": trip_reports.held_record_lateness,
     "yearly_zip_flows": trip_reports.yearly_zip_flows,
     "approx_distinct_zips_by_vendor": approx_reports.approx_distinct_zips_by_vendor,
@@ -98,6 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", help="describe a table by its three-part name")
     describe.add_argument("name")
     listing_args(describe, limited=False)
+    changes = commands.add_parser(
+        "changes", help="print every column added, dropped or retyped between two listing exports"
+    )
+    changes.add_argument("before", help="folder holding the earlier listing export")
+    changes.add_argument("after", help="folder holding the later listing export")
     return parser
 
 
@@ -128,6 +135,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"{described['name']}  {described['table_type']}  {described['comment']}")
         for column in described["columns"]:
             print(f"  {column['name']:30s} {column['type']}  {column['comment']}")
+    elif args.command == "changes":
+        rows = catalog_reports.table_column_changes(spark, args.before, args.after)
+        for row in rows.orderBy("full_name", "column_name").toLocalIterator():
+            print(f"{row['change']:8s} {row['full_name']}.{row['column_name']}  "
+                  f"{row['before_type']} -> {row['after_type']}")
     return 0
 
 

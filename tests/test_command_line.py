@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tablekit.__main__ import main
+from tablekit.plans.catalog_reports import table_column_changes
 
 
 def test_run_report(spark, sf001, capsys):
@@ -31,3 +32,12 @@ def test_listing_lookups(spark, sf001, capsys):
 def test_session_catalog_lookup(spark, capsys):
     main(["catalogs"], spark)
     assert "spark_catalog" in capsys.readouterr().out
+
+
+def test_column_changes(spark, sf001, sf01, capsys):
+    main(["changes", sf001, sf001], spark)
+    assert capsys.readouterr().out == ""
+    main(["changes", sf001, sf01], spark)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == table_column_changes(spark, sf001, sf01).count() > 0
+    assert {line.split()[0] for line in lines} <= {"added", "dropped", "retyped"}
