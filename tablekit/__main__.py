@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stale_tables": catalog_reports.stale_tables,
     "catalog_growth_by_schema": catalog_reports.catalog_growth_by_schema,
     "column_documentation_by_schema": catalog_reports.column_documentation_by_schema,
+    "schema_ownership_spread": catalog_reports.schema_ownership_spread,
 }
 
 

@@ -416,3 +416,33 @@ def column_changes(before: Listing, after: Listing) -> DataFrame:
         "before_type",
         "after_type",
     ).filter(F.col("change").isNotNull())
+
+
+def schema_ownership_spread(listing: Listing) -> DataFrame:
+    """Per listed schema: tables it holds, how many another principal owns, and how many owners.
+
+    A table counts as owned by another principal when its owner differs from
+    the schema's (NULL differs from a name; two NULLs match).  Tables are
+    counted per (schema, owner) before the join to the schemas, so the join
+    carries one row per owner of a schema.  A schema without tables gets zeros.
+    """
+    per_owner = (
+        listing.tables_with("schema_id", "owner")
+        .groupBy("schema_id", F.col("owner").alias("table_owner"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    schemas = listing.schemas.select(
+        "schema_id", "catalog_name", "schema_name", F.col("owner").alias("schema_owner")
+    )
+    foreign = F.col("n").isNotNull() & ~F.col("table_owner").eqNullSafe(F.col("schema_owner"))
+    return (
+        schemas.join(per_owner, "schema_id", "left")
+        .groupBy("schema_id", "catalog_name", "schema_name", "schema_owner")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("n_tables"),
+            F.coalesce(F.sum(F.when(foreign, F.col("n"))), F.lit(0).cast("bigint")).alias(
+                "n_foreign_owned"
+            ),
+            F.count("table_owner").alias("n_table_owners"),
+        )
+    )

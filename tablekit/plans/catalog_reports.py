@@ -282,3 +282,21 @@ def column_documentation_by_schema(spark: SparkSession, source_dir: str) -> Data
 def table_column_changes(spark: SparkSession, before_dir: str, after_dir: str) -> DataFrame:
     """Columns added, dropped or retyped between the listing exports in two folders."""
     return catalog.column_changes(read_listing(spark, before_dir), read_listing(spark, after_dir))
+
+
+SCHEMA_OWNERSHIP_SPREAD_SQL = """
+WITH t AS (SELECT DISTINCT table_id, schema_id, owner FROM meta_tables),
+     per AS (SELECT schema_id, owner, count(*) AS n FROM t GROUP BY 1, 2)
+SELECT s.schema_id, s.catalog_name, s.schema_name, s.owner AS schema_owner,
+       CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_tables,
+       CAST(coalesce(sum(per.n) FILTER (WHERE per.owner IS DISTINCT FROM s.owner), 0) AS BIGINT)
+         AS n_foreign_owned,
+       count(per.owner) AS n_table_owners
+FROM meta_schemas s LEFT JOIN per USING (schema_id)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def schema_ownership_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables per schema, how many another principal owns, and how many owners, for access review."""
+    return catalog.schema_ownership_spread(read_listing(spark, source_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 
-from tablekit.operators.catalog import CatalogObjectNotFound
+from tablekit.operators.catalog import CatalogObjectNotFound, schema_ownership_spread
 from tablekit.plans import catalog_reports as cr
+from tablekit.sources.listing import CATALOGS, COLUMNS, LISTING_SCHEMAS, SCHEMAS, TABLES, Listing
 from tests.oracle import assert_same
 
 CASES = [
@@ -27,6 +30,7 @@ CASES = [
     ("stale_tables", cr.stale_tables, cr.STALE_TABLES_SQL, False),
     ("catalog_growth_by_schema", cr.catalog_growth_by_schema, cr.CATALOG_GROWTH_BY_SCHEMA_SQL, False),
     ("column_documentation_by_schema", cr.column_documentation_by_schema, cr.COLUMN_DOCUMENTATION_BY_SCHEMA_SQL, False),
+    ("schema_ownership_spread", cr.schema_ownership_spread, cr.SCHEMA_OWNERSHIP_SPREAD_SQL, False),
 ]
 
 
@@ -65,3 +69,37 @@ def test_table_without_columns_is_described(spark, sf01):
     rows = cr.describe_table(spark, sf01, name).collect()
     assert rows and all(r["columns"] == [] for r in rows)
     assert all(r["name"] == name for r in rows)
+
+
+def test_ownership_spread_on_hand_built_listing(spark):
+    when = dt.datetime(2024, 1, 1)
+    schemas = [
+        (1, "main", "taxi", None, "ann", when),
+        (2, "main", "empty", None, "bob", when),  # holds no table
+        (3, "main", "unowned", None, None, when),
+    ]
+
+    def table(table_id, schema_id, owner):
+        return (table_id, schema_id, "main", "s", f"t{table_id}", "MANAGED", None, owner, None, when, when)
+
+    tables = [
+        table(10, 1, "ann"),
+        table(10, 1, "ann"),  # listed twice, identically
+        table(11, 1, "cy"),
+        table(12, 1, None),
+        table(13, 3, None),  # NULL owner under a NULL-owned schema matches
+        table(14, 3, "dee"),
+        table(15, 9, "eve"),  # its schema is not listed
+    ]
+    listing = Listing(
+        catalogs=spark.createDataFrame([], LISTING_SCHEMAS[CATALOGS]),
+        schemas=spark.createDataFrame(schemas, LISTING_SCHEMAS[SCHEMAS]),
+        raw_tables=spark.createDataFrame(tables, LISTING_SCHEMAS[TABLES]),
+        raw_columns=spark.createDataFrame([], LISTING_SCHEMAS[COLUMNS]),
+    )
+    got = {tuple(r) for r in schema_ownership_spread(listing).collect()}
+    assert got == {
+        (1, "main", "taxi", "ann", 3, 2, 2),
+        (2, "main", "empty", "bob", 0, 0, 0),
+        (3, "main", "unowned", None, 2, 1, 1),
+    }

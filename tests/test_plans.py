@@ -48,6 +48,7 @@ CATALOG_REPORTS = [
     catalog_reports.stale_tables,
     catalog_reports.catalog_growth_by_schema,
     catalog_reports.column_documentation_by_schema,
+    catalog_reports.schema_ownership_spread,
 ]
 
 
