@@ -357,23 +357,22 @@ def column_documentation_by_schema(listing: Listing) -> DataFrame:
 
 
 def _column_types(listing: Listing) -> DataFrame:
-    """One row per (table full name, column name): its listed type texts, normalized.
+    """One row per column: ``column_key`` (table full name, column name) and its types.
 
     Types are trimmed and lower-cased, so a re-export that only changes case
     is not a change.  A name listed more than once in a table keeps all its
     types, sorted and joined by commas; a column without a type gets NULL.
+    The key is one struct, never NULL itself, whose equality matches NULL
+    parts; grouping and joining on it lets the join reuse the grouping's
+    partitioning.
     """
     types = F.array_sort(F.collect_set(F.lower(strip_white_space("type_text"))))
     return (
         listing.columns_with("column_name", "type_text")
         .join(table_names(listing), "table_id")
-        .groupBy("full_name", "column_name")
+        .groupBy(F.struct("full_name", "column_name").alias("column_key"))
         .agg(types.alias("types"))
-        .select(
-            "full_name",
-            "column_name",
-            F.when(F.size("types") > 0, F.array_join("types", ",")).alias("type"),
-        )
+        .select("column_key", F.when(F.size("types") > 0, F.array_join("types", ",")).alias("type"))
     )
 
 
@@ -384,38 +383,30 @@ def column_changes(before: Listing, after: Listing) -> DataFrame:
     match NULL).  ``change`` is ``added`` (only in ``after``), ``dropped``
     (only in ``before``) or ``retyped`` (normalized types differ).  Each side
     is first reduced to one row per column, so the full outer join pairs at
-    most one row with one row, and its shuffle is spread over column names
-    as well as tables.
+    most one row with one row, and both sides are shuffled once, by column.
     """
     old = _column_types(before).select(
-        "full_name", "column_name", F.col("type").alias("before_type"), F.lit(True).alias("_in_before")
+        "column_key", F.col("type").alias("before_type"), F.lit(True).alias("_in_before")
     )
     new = _column_types(after).select(
-        F.col("full_name").alias("_full_name"),
-        F.col("column_name").alias("_column_name"),
-        F.col("type").alias("after_type"),
-        F.lit(True).alias("_in_after"),
-    )
-    matched = old.join(
-        new,
-        old["full_name"].eqNullSafe(new["_full_name"])
-        & old["column_name"].eqNullSafe(new["_column_name"]),
-        "full_outer",
+        "column_key", F.col("type").alias("after_type"), F.lit(True).alias("_in_after")
     )
     change = (
         F.when(F.col("_in_before").isNull(), F.lit("added"))
         .when(F.col("_in_after").isNull(), F.lit("dropped"))
         .when(~F.col("before_type").eqNullSafe(F.col("after_type")), F.lit("retyped"))
     )
-    return matched.select(
-        F.when(F.col("_in_before"), F.col("full_name")).otherwise(F.col("_full_name")).alias("full_name"),
-        F.when(F.col("_in_before"), F.col("column_name"))
-        .otherwise(F.col("_column_name"))
-        .alias("column_name"),
-        change.alias("change"),
-        "before_type",
-        "after_type",
-    ).filter(F.col("change").isNotNull())
+    return (
+        old.join(new, "column_key", "full_outer")
+        .select(
+            F.col("column_key.full_name").alias("full_name"),
+            F.col("column_key.column_name").alias("column_name"),
+            change.alias("change"),
+            "before_type",
+            "after_type",
+        )
+        .filter(F.col("change").isNotNull())
+    )
 
 
 def schema_ownership_spread(listing: Listing) -> DataFrame:
