@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tablekit.operators.catalog import column_changes
 from tablekit.plans import approx_reports, catalog_reports, trip_jobs, trip_reports
+from tablekit.sources.listing import read_listing
 from tablekit.sources.trips import read_trips
 
 
@@ -97,3 +99,11 @@ def test_reports_read_only_needed_columns(spark, sf01, full_metadata):
     plan = plan_of(trip_reports.vendor_fare_per_mile(spark, sf01))
     assert "ReadSchema: struct<vendor_id:bigint,trip_distance:double,fare_amount:double>" in plan
     assert "GreaterThan(trip_distance,0.0)" in plan
+
+
+def test_column_changes_join_reuses_the_grouping_shuffle(spark, sf01):
+    listing = read_listing(spark, sf01)
+    plan = plan_of(column_changes(listing, listing))
+    assert "FullOuter" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("coalesce(" in line or "isnull(" in line for line in exchanges)
