@@ -116,15 +116,12 @@ def share_within(
     """Add ``count_col`` divided by its total over rows with equal ``group_cols``.
 
     Totals come from a partially aggregated ``groupBy`` joined back on the
-    group columns (NULL matching NULL), so no task ever holds a whole group,
-    however many rows it has.
+    group columns, so no task ever holds a whole group, however many rows it
+    has.  Both sides are keyed by one struct of the group columns, whose
+    equality matches NULL parts, so the join reuses the totals' shuffle.
     """
-    totals = df.groupBy(*group_cols).agg(F.sum(count_col).alias("_group_total"))
-    renamed = totals.select(
-        *[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group_cols)], "_group_total"
-    )
-    condition = [df[c].eqNullSafe(renamed[f"_group_{i}"]) for i, c in enumerate(group_cols)]
-    joined = df.join(renamed, condition, "inner")
-    return joined.select(
-        *df.columns, (F.col(count_col) / F.col("_group_total")).alias(share_name)
+    keyed = df.withColumn("_group_key", F.struct(*group_cols))
+    totals = keyed.groupBy("_group_key").agg(F.sum(count_col).alias("_group_total"))
+    return keyed.join(totals, "_group_key").select(
+        *[keyed[c] for c in df.columns], (F.col(count_col) / F.col("_group_total")).alias(share_name)
     )
