@@ -263,15 +263,20 @@ def column_search(listing: Listing, needle: str) -> DataFrame:
 
 
 def column_type_census(listing: Listing) -> DataFrame:
-    """Columns and tables per declared type family (``decimal``, ``map``, ``string``...)."""
-    return (
+    """Columns and tables per declared type family (``decimal``, ``map``, ``string``...).
+
+    Columns are counted per (family, table) first and those counts summed per
+    family, so both figures come from plain partial aggregates; a family
+    holding most columns still moves one row per table and split.
+    """
+    per_table = (
         listing.columns_with("type_text")
         .select("table_id", type_family("type_text").alias("type_family"))
-        .groupBy("type_family")
-        .agg(
-            F.count(F.lit(1)).alias("n_columns"),
-            F.count_distinct("table_id").alias("n_tables"),
-        )
+        .groupBy("type_family", "table_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_table.groupBy("type_family").agg(
+        F.sum("n").alias("n_columns"), F.count("table_id").alias("n_tables")
     )
 
 
