@@ -107,3 +107,8 @@ def test_column_changes_join_reuses_the_grouping_shuffle(spark, sf01):
     assert "FullOuter" in plan
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not any("coalesce(" in line or "isnull(" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("report", TRIP_REPORTS + CATALOG_REPORTS, ids=lambda f: f.__name__)
+def test_reports_need_no_row_expansion(spark, sf01, report):
+    assert "Expand" not in plan_of(report(spark, sf01))
