@@ -194,9 +194,17 @@ FROM (SELECT current_timestamp AS ts FROM trips) t
 
 
 def query_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every trip stamped with the query's start time: one instant across all rows."""
+    """Every trip stamped with the query's start time: one instant across all rows.
+
+    Rows are counted per instant first, then the counts summed and the
+    instants counted, so no row is copied for the distinct count.
+    """
     stamped = read_trips(spark, source_dir).select(F.current_timestamp().alias("ts"))
-    return stamped.agg(F.count("ts").alias("stamped"), F.count_distinct("ts").alias("instants"))
+    per_instant = stamped.groupBy("ts").agg(F.count("ts").alias("n"))
+    return per_instant.agg(
+        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("stamped"),
+        F.count("ts").alias("instants"),
+    )
 
 
 YEARLY_SUMMARY_SQL = """
