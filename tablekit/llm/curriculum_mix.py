@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 Schedule = Sequence[tuple[float, float]]
 
-_DOCS_PER_BUCKET = 50_000
+_DOCS_PER_BUCKET = 5_000
 
 
 def weight(schedule: Schedule) -> float:

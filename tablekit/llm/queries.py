@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import workspace
-from tablekit.llm import curriculum_mix, record_files, residual_packing
+from tablekit.llm import curriculum_mix, ngram_join, outlier_rules, record_files, residual_packing, surrogates
 from tablekit.llm.corpus import WORD, read
 
 # Weights 5, 2 and 1 over the whole of training: the heavy sources fade, the light ones grow.
@@ -30,6 +30,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return curriculum_mix.assign(read(spark, source_dir, "documents"), n_words("text"), SCHEDULES)
 
 
+def base_failed() -> Column:
+    """Under 50 words, or over half of them in repeated 3-word windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge the form of every document: fixed rules first, then outliers of its language and source."""
+    judged = outlier_rules.verdicts(read(spark, source_dir, "documents"), base_failed())
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store all documents as framed token records, read the files back and digest them."""
     folder = workspace.fresh_folder(spark, "token-records")
@@ -41,3 +53,19 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     parts = residual_packing.pieces(read(spark, source_dir, "documents"), tokenizer_file(), end_id=0, capacity=2048)
     return residual_packing.pack(parts, capacity=2048)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind the surrogates, from the session's settings."""
+    return spark.conf.get("spark.tablekit.surrogateKey", "tablekit")
+
+
+def private_data_replaced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data and secrets."""
+    replaced = surrogates.replace(read(spark, source_dir, "documents"), surrogate_key(spark))
+    return replaced.select("doc_id", "text", "n_entities")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents by links between nearly equal sets of 5-word shingles."""
+    return ngram_join.link(read(spark, source_dir, "documents"))

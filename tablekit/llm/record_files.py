@@ -80,7 +80,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, records_per
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 32 << 20):
+            for part in slices(batch, "text", 16 << 20):
                 ids, offsets = bpe.encode(tokenizer, part.column("text"))
                 records = [
                     frame(doc_id, np.append(ids[start:end], end_id), width)

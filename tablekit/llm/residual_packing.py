@@ -39,7 +39,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 32 << 20):
+            for part in slices(batch, "text", 16 << 20):
                 rows = []
                 ids, offsets = bpe.encode(tokenizer, part.column("text"))
                 for doc_id, low, high in zip(part.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
