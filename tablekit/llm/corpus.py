@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,3 +52,15 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values[offsets[i]:offsets[i + 1]]`` for each i; 0 for an empty range."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, A-Z in lower case, and the offsets of each text."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    split = pc.ascii_split_whitespace(trimmed)
+    encoded = split.flatten().dictionary_encode()
+    hashes = pd.util.hash_array(np.array([*encoded.dictionary.to_pylist(), ""], object), categorize=False)
+    word = hashes[encoded.indices.to_numpy()]
+    empty = pc.equal(trimmed, "").to_numpy(zero_copy_only=False)  # splits into one empty word
+    counts = np.where(empty, 0, np.diff(split.offsets.to_numpy()))
+    return word[np.repeat(~empty, np.diff(split.offsets.to_numpy()))], np.append(0, np.cumsum(counts))

@@ -19,13 +19,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.corpus import slices
+from tablekit import workspace
+from tablekit.llm.corpus import hashed_words, slices
 
 N = 5
 # N-grams that make up this share of all count as frequent, so there are at most as many as its inverse.
@@ -45,15 +44,9 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has one n-gram, the whole; one without words has none.
     """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    split = pc.ascii_split_whitespace(trimmed)
-    offsets = split.offsets.to_numpy().astype(np.int64)
-    encoded = split.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(np.array(encoded.dictionary.to_pylist() or [""], object), categorize=False)
-    word = hashes[encoded.indices.to_numpy()]
-    offsets -= offsets[0]
+    word, offsets = hashed_words(texts)
     n_words = np.diff(offsets)
-    has_words = pc.not_equal(trimmed, "").to_numpy(zero_copy_only=False)
+    has_words = n_words > 0
     counts = np.where(has_words, np.maximum(n_words - N + 1, 1), 0)
 
     value = np.zeros(len(word), np.uint64)
@@ -169,7 +162,7 @@ def link(docs: DataFrame) -> DataFrame:
     Jaccard similarity of 3/4 or more.  Shorter texts have one shingle, the whole.
     Texts without words, or NULL, have none and link with nothing.  component_id is
     the smallest doc_id that links lead to.  Rows that repeat a doc_id are returned
-    each.  An empty table gives no rows.
+    each and must hold the same text.  An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     frequent = _frequent(docs)
@@ -181,20 +174,24 @@ def link(docs: DataFrame) -> DataFrame:
         for start, end in zip(ends[:-1], ends[1:]):
             yield np.unique(grams[start:end])
 
-    def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identity(grams: np.ndarray) -> int:
+        return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                rows = [(len(grams), identity(grams)) for grams in sets(part.column("text"))]
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "n_shingles", "id"])
+
+    def first_quarters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                size, ident, first = [], [], []
-                for grams in sets(part.column("text")):
-                    n = len(grams)
-                    size.append(n)
-                    ident.append(int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True))
-                    first.append(grams[: n - (3 * n + 3) // 4 + 1 if n else 0])
-                lengths = np.append(0, np.cumsum([len(x) for x in first]))
-                lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(first)))
-                yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(size, pa.int64()), pa.array(ident, pa.int64()), lists], ["doc_id", "n_shingles", "id", "first"]
-                )
+                distinct = {identity(grams): grams for grams in sets(part.column("text")) if len(grams)}
+                first = [grams[: len(grams) - (3 * len(grams) + 3) // 4 + 1] for grams in distinct.values()]
+                if first:
+                    ids = np.repeat(np.array(list(distinct), np.int64), [len(x) for x in first])
+                    yield pa.record_batch([pa.array(np.concatenate(first)), pa.array(ids)], ["gram", "id"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows sorted by leader and block, the leader's own row first in each."""
@@ -211,20 +208,25 @@ def link(docs: DataFrame) -> DataFrame:
                     hits = overlapping(probe, rows[start:end])
                     yield pa.record_batch([pa.array([leader] * len(hits), pa.int64()), pa.array([b[start + h] for h in hits], pa.int64())], ["a", "b"])
 
-    known = docs.mapInArrow(first_grams, "doc_id long, n_shingles long, id long, first array<long>").checkpoint()
-    postings = known.select(F.explode("first").alias("gram"), "id").repartition("gram").sortWithinPartitions("gram", "id")
+    known = docs.mapInArrow(sized, "doc_id long, n_shingles long, id long").checkpoint()
+    postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long").repartition("gram").sortWithinPartitions("gram", "id")
     groups = postings.mapInArrow(_groups, "gram long, id long").checkpoint()
 
     ids = groups.groupBy("id").agg(F.count("*").alias("common"))
     sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = ids.join(sizes, "id").select("id", "doc_id", "n", (F.col("common") / F.col("n")).alias("share")).checkpoint()
-    texts = docs.join(members.select("doc_id", "id"), "doc_id").dropDuplicates(["id"]).select("id", "text").checkpoint()
+    folder = workspace.fresh_folder(docs.sparkSession, "texts-to-compare")
+    docs.join(members.select("doc_id", "id"), "doc_id").select("id", "text").write.parquet(folder, compression="zstd")
+    texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the distinct ``pairs`` (a, b) that link."""
         size = members.select("id", "n")
         pairs = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-        pairs = pairs.filter(4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb")).select("a", "b", F.pmod(F.hash("b"), F.ceil(F.lit(64))).alias("block"))
+        pairs = pairs.filter(4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb"))
+        # A leader's partners are compared in blocks of about 500, so a large group has many tasks.
+        blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("blocks"))
+        pairs = pairs.join(blocks, "a").select("a", "b", F.pmod(F.hash("b"), "blocks").alias("block"))
         own = pairs.select("a", F.col("a").alias("b"), "block").distinct()
         rows = pairs.union(own).join(texts, F.col("b") == F.col("id")).select("a", "block", "b", "text")
         rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import workspace
-from tablekit.llm import curriculum_mix, ngram_join, outlier_rules, record_files, residual_packing, surrogates
+from tablekit.llm import boilerplate, curriculum_mix, ngram_join, outlier_rules, pitman_yor, posting_lists, record_files, residual_packing, surrogates, toxicity_chain
 from tablekit.llm.corpus import WORD, read
 
 # Weights 5, 2 and 1 over the whole of training: the heavy sources fade, the light ones grow.
@@ -69,3 +69,35 @@ def private_data_replaced(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents by links between nearly equal sets of 5-word shingles."""
     return ngram_join.link(read(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return posting_lists.search(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+# Words that tell which kind of toxicity a document labelled toxic holds.
+INSULTS = {
+    "mockery": ["stupid", "idiot", "moron", "clown"],
+    "contempt": ["worthless", "pathetic", "loser"],
+    "degradation": ["disgusting", "scum", "trash"],
+}
+
+
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity categories of all documents, learnt from the labelled ones."""
+    docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
+    toxic = F.col("toxic") == 1
+    kinds = {kind: toxic & F.lower("text").rlike("|".join(found)) for kind, found in INSULTS.items()}
+    return toxicity_chain.score(docs, labels.select("doc_id", "toxic"), kinds | {"any_toxicity": toxic})
+
+
+def main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return boilerplate.extract(read(spark, source_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents with a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return pitman_yor.score(read(spark, source_dir, "documents"), held_out)
