@@ -3,10 +3,10 @@
 N-grams have one global order, frequent ones last.  Two sets with a Jaccard similarity
 of 3/4 or more share an n-gram among the first quarter of each.  So only documents
 that share one of those are compared, and a passage found in many documents brings none
-together.  In each such group, the document that shares most with others leads, and the
-others are compared with it.  Pairs of a group that are still in different components
-after that are then compared in full, so no link is missed, while a group of thousands
-of near copies costs one comparison each instead of one for every pair.
+together.  In a large group, the document that shares most with others leads, and the others are
+compared with it.  After that, only pairs that are still in different components, and
+share enough of their first quarters to link, are compared.  So no link is missed, while
+a group of thousands of near copies costs one comparison each instead of one for every pair.
 
 A comparison stores the sets that go with one leader in a prefix tree.  Its walk counts
 the overlap of a shared beginning once for all sets below, and leaves out a branch as soon
@@ -29,6 +29,7 @@ from tablekit.llm.corpus import hashed_words, slices
 N = 5
 # N-grams that make up this share of all count as frequent, so there are at most as many as its inverse.
 _FREQUENT = 1e-6
+_LARGE = 50  # documents with an n-gram in common, from which they are first compared with one leader
 _TOP = np.int64(1 << 62)
 
 
@@ -232,19 +233,32 @@ def link(docs: DataFrame) -> DataFrame:
         rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
         return rows.mapInArrow(compared, "a long, b long").checkpoint()
 
-    ranked = groups.join(members.select("id", "share"), "id")
-    leaders = ranked.groupBy("gram").agg(F.max(F.struct("share", "id"))["id"].alias("a"))
-    first = groups.join(leaders, "gram").filter("a != id").select("a", F.col("id").alias("b")).distinct().checkpoint()
-    links = verified(first)
-
+    # Large groups first: all compared with their leader, the one that shares most with others.
+    large = groups.groupBy("gram").agg(F.count("*").alias("_size")).filter(F.col("_size") > _LARGE)
+    crowd = groups.join(large, "gram").join(members.select("id", "share"), "id").select("gram", "id", "share").checkpoint()
+    leaders = crowd.groupBy("gram").agg(F.max(F.struct("share", "id"))["id"].alias("a"))
+    links = verified(crowd.join(leaders, "gram").filter("a != id").select("a", F.col("id").alias("b")).distinct().checkpoint())
+
+    # Then the pairs that are still apart and share enough of their first quarters to link.
+    placed = groups.join(components(links), "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"))
+    pairs = placed.toDF("gram", "a", "ca").join(placed.toDF("gram", "b", "cb"), "gram").filter("a < b and ca != cb")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
+    size = members.select("id", "n")
+    pairs = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
+    beyond = F.floor((3 * F.greatest("na", "nb") + 3) / 4) - 1  # n-grams after the first quarter
+    pairs = pairs.filter(7 * (F.col("common") + beyond) >= 3 * (F.col("na") + F.col("nb"))).select("a", "b", "common").checkpoint()
+
+    # Each document with its closest partner, and what that leaves apart in full.
+    both = pairs.union(pairs.select("b", "a", "common"))
+    closest = both.groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
+    closest = closest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.union(verified(closest))
     labels = components(links)
-    placed = groups.join(labels, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"))
-    left, right = placed.toDF("gram", "a", "ca"), placed.toDF("gram", "b", "cb")
-    rest = left.join(right, "gram").filter("a < b and ca != cb").select("a", "b").distinct()
-    seen = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verified(rest.join(seen, ["a", "b"], "left_anti"))
-
-    labels = components(links.union(more))
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.toDF(end, f"c{end}"), end, "left")
+    apart = pairs.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+    apart = apart.join(closest.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+    labels = components(links.union(verified(apart)))
     classes = known.groupBy("id").agg(F.min("doc_id").alias("own"), F.max("n_shingles").alias("n")).join(labels, "id", "left")
     classes = classes.select("id", "own", "n", F.coalesce("component", "id").alias("component")).checkpoint()
     smallest = classes.groupBy("component").agg(F.min("own").alias("smallest"))
