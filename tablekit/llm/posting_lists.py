@@ -108,12 +108,12 @@ def search(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
         return run
 
-    entries = stored.mapInPandas(listed(4, 1.1), "vector array<double>, unit array<double>, ids array<long>, list long")
+    entries = stored.mapInPandas(listed(4, 1.2), "vector array<double>, unit array<double>, ids array<long>, list long")
     entries = entries.drop("unit").checkpoint()
     blocks = entries.groupBy("list").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     entries = entries.join(blocks, "list").select("list", F.pmod(F.xxhash64("ids"), "blocks"), "vector", "ids").toDF("list", "block", "vector", "ids")
     asked = valid.filter("query").select("vec_id", "vector", "unit").mapInPandas(
-        listed(48, 1.35), "vec_id long, vector array<double>, unit array<double>, list long"
+        listed(64, 1.7), "vec_id long, vector array<double>, unit array<double>, list long"
     )
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     asked = asked.join(blocks, "list").select("list", every, "vec_id", "vector").toDF("list", "block", "vec_id", "vector")
