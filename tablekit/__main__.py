@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.operators import catalog
 from tablekit.plans import approx_reports, catalog_reports, trip_jobs, trip_reports
-from tablekit.plans.sql_commands import register_folder, sql_command
+from tablekit.plans.sql_commands import present_tables, register_folder, sql_command
 from tablekit.sources.listing import read_listing
 from tablekit.sources.session_catalog import listing_from_session
 from tablekit.streaming.incremental import incremental_yearly_refresh
@@ -113,6 +113,11 @@ def _listing(spark: SparkSession, folder: str | None):
     return read_listing(spark, folder) if folder else listing_from_session(spark)
 
 
+def _show(rows) -> None:
+    """Print every row, however many there are."""
+    rows.show(max(1, rows.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("tablekit").getOrCreate()
@@ -121,21 +126,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         JOBS[args.job](spark, args.data).show(args.rows, truncate=False)
     elif args.command == "sql":
         if args.data:
-            spark.catalog.setCurrentDatabase(register_folder(spark, args.data, ["trips"]))
+            spark.catalog.setCurrentDatabase(register_folder(spark, args.data, present_tables(spark, args.data)))
         sql_command(spark, args.statement)
     elif args.command == "catalogs":
-        catalog.list_catalogs(_listing(spark, args.listing), limit).show(limit or 1000, truncate=False)
+        _show(catalog.list_catalogs(_listing(spark, args.listing), limit))
     elif args.command == "schemas":
         rows = catalog.list_schemas(_listing(spark, args.listing), args.catalog, limit)
-        rows.show(limit or 1000, truncate=False)
+        _show(rows)
     elif args.command == "tables":
         rows = catalog.list_tables(_listing(spark, args.listing), args.catalog, args.schema, limit)
-        rows.show(limit or 1000, truncate=False)
+        _show(rows)
     elif args.command == "describe":
-        described = catalog.describe_table(_listing(spark, args.listing), args.name).first()
-        print(f"{described['name']}  {described['table_type']}  {described['comment']}")
-        for column in described["columns"]:
-            print(f"  {column['name']:30s} {column['type']}  {column['comment']}")
+        for described in catalog.describe_table(_listing(spark, args.listing), args.name).toLocalIterator():
+            print(f"{described['name']}  {described['table_type']}  {described['comment']}")
+            for column in described["columns"]:
+                print(f"  {column['name']:30s} {column['type']}  {column['comment']}")
     elif args.command == "changes":
         rows = catalog_reports.table_column_changes(spark, args.before, args.after)
         for row in rows.orderBy("full_name", "column_name").toLocalIterator():

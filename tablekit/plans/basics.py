@@ -146,12 +146,9 @@ def sort_descending(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc_nulls_first("vendor_id"))
 
 
-LIMIT_PREVIEW_SQL = "SELECT count(*) AS n FROM (SELECT * FROM trips LIMIT 5) t"
-
-
 def limit_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """How many rows a preview of ``n`` trips holds (which rows is not defined)."""
-    return count_rows(read_trips(spark, source_dir).limit(n))
+    """A preview of ``n`` trips; which rows is not defined."""
+    return read_trips(spark, source_dir).limit(n)
 
 
 TOP_K_SQL = """

@@ -284,6 +284,11 @@ def table_column_changes(spark: SparkSession, before_dir: str, after_dir: str) -
     return catalog.column_changes(read_listing(spark, before_dir), read_listing(spark, after_dir))
 
 
+def column_changes_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns added, dropped or retyped between a folder's listing and its later export."""
+    return catalog.column_changes(read_listing(spark, source_dir), read_listing(spark, source_dir, "_later"))
+
+
 SCHEMA_OWNERSHIP_SPREAD_SQL = """
 WITH t AS (SELECT DISTINCT table_id, schema_id, owner FROM meta_tables),
      per AS (SELECT schema_id, owner, count(*) AS n FROM t GROUP BY 1, 2)

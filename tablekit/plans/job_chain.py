@@ -91,4 +91,8 @@ def trips_load_chain(spark: SparkSession, source_dir: str) -> DataFrame:
         ("clean_load", lambda s: trip_jobs.trips_clean_load(s, source_dir)),
         ("yearly_etl", lambda s: trip_jobs.trips_yearly_etl(s, source_dir)),
     ]
-    return run_tasks(spark, tasks)
+    outcomes = run_tasks(spark, tasks)
+    unfinished = [f"{r.task} {r.status}" for r in outcomes.filter("status != 'succeeded'").collect()]
+    if unfinished:
+        raise RuntimeError(f"trip loads did not finish: {', '.join(unfinished)}")
+    return outcomes

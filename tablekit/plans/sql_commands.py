@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.plans.trip_jobs import deliver
-from tablekit.sources.tables import quote, register_parquet
+from tablekit.sources.tables import parquet_path, quote, register_parquet
 
 # Tables a data folder may hold; those present are registered for SQL.
 FOLDER_TABLES = (
@@ -16,6 +17,8 @@ FOLDER_TABLES = (
     "meta_schemas",
     "meta_tables",
     "meta_columns",
+    "meta_tables_later",
+    "meta_columns_later",
     "region",
     "nation",
     "customer",
@@ -32,6 +35,20 @@ def run_sql(spark: SparkSession, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def present_tables(spark: SparkSession, source_dir: str) -> list[str]:
+    """Those of ``FOLDER_TABLES`` that the folder holds."""
+
+    def readable(name: str) -> bool:
+        try:
+            return bool(spark.read.parquet(parquet_path(source_dir, name)).columns)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+
+    return [name for name in FOLDER_TABLES if readable(name)]
+
+
 def register_folder(
     spark: SparkSession, source_dir: str, names: Iterable[str] = ("trips",)
 ) -> str:

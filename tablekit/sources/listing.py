@@ -117,13 +117,17 @@ def name_condition(full_name: str) -> Column:
     return joined == F.lit(full_name)
 
 
-def read_listing(spark: SparkSession, source_dir: str) -> Listing:
-    """Read the listing export stored as Parquet files in ``source_dir``."""
+def read_listing(spark: SparkSession, source_dir: str, suffix: str = "") -> Listing:
+    """Read the listing export stored as Parquet files in ``source_dir``.
+
+    ``suffix`` ends the names of the tables and columns files of another export of
+    the same catalogs and schemas.
+    """
     return Listing(
         catalogs=read_parquet(spark, source_dir, CATALOGS, LISTING_SCHEMAS[CATALOGS]),
         schemas=read_parquet(spark, source_dir, SCHEMAS, LISTING_SCHEMAS[SCHEMAS]),
-        raw_tables=read_parquet(spark, source_dir, TABLES, LISTING_SCHEMAS[TABLES]),
-        raw_columns=read_parquet(spark, source_dir, COLUMNS, LISTING_SCHEMAS[COLUMNS]),
+        raw_tables=read_parquet(spark, source_dir, f"{TABLES}{suffix}", LISTING_SCHEMAS[TABLES]),
+        raw_columns=read_parquet(spark, source_dir, f"{COLUMNS}{suffix}", LISTING_SCHEMAS[COLUMNS]),
     )
 
 

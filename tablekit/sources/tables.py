@@ -73,6 +73,8 @@ def register_parquet(
             f"CREATE TABLE IF NOT EXISTS {quote(schema)}.{quote(name)} "
             f"USING parquet LOCATION '{location}'"
         )
+        # The session keeps a table's file list; files may have landed since its first use.
+        spark.catalog.refreshTable(f"{quote(schema)}.{quote(name)}")
     return schema
 
 

@@ -43,6 +43,8 @@ def read_arrivals(
     larger batches, so the bound trades latency for per-batch overhead.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    # Files older than this, next to the newest one, are skipped; a file may be late by any time.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

@@ -115,16 +115,17 @@ def refresh(
 ) -> Progress:
     """Fold every whole day of arrivals after the last processed one, up to ``through``.
 
-    ``through`` defaults to the last day that has arrivals.  Returns the new
-    progress; when there is nothing new, the store is left as it is.
+    ``through`` defaults to the day before the newest arrival, as that day may still
+    get more.  A day given as ``through`` must be over.  Returns the new progress; when there is nothing new, the store is left as it is.
     """
     _ensure_store(spark, store)
     progress = read_progress(spark, store)
     arrival_day = F.to_date("ingested_at")
     if through is None:
-        through = trips.agg(F.max(arrival_day)).first()[0]
-        if through is None:
+        newest = trips.agg(F.max(arrival_day)).first()[0]
+        if newest is None:
             return progress
+        through = newest - dt.timedelta(days=1)
     if progress.last_day is not None and through <= progress.last_day:
         return progress
     new = trips.filter(F.col("ingested_at") < F.lit(through + dt.timedelta(days=1)).cast("timestamp_ntz"))

@@ -21,7 +21,6 @@ CASES = [
     ("group_multi_key", b.group_multi_key, b.GROUP_MULTI_KEY_SQL, False),
     ("sort_ascending", b.sort_ascending, b.SORT_ASCENDING_SQL, True),
     ("sort_descending", b.sort_descending, b.SORT_DESCENDING_SQL, True),
-    ("limit_preview", b.limit_preview, b.LIMIT_PREVIEW_SQL, False),
     ("top_k", b.top_k, b.TOP_K_SQL, True),
     ("date_year", b.date_year, b.DATE_YEAR_SQL, False),
     ("math_round", b.math_round, b.MATH_ROUND_SQL, False),

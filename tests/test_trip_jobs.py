@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,17 @@ def test_standins(spark, request, folder, query, sql, ordered):
 
 def test_trips_schema_constant_matches_data(spark, sf01):
     assert spark.read.parquet(f"{sf01}/trips.parquet").schema == TRIPS_SCHEMA
+
+
+def test_yearly_etl_counts_files_that_landed_since(spark, sf001, tmp_path):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    trips.limit(100).coalesce(1).write.parquet(str(tmp_path / "trips.parquet"))
+
+    def total():
+        return trip_jobs.trips_yearly_etl(spark, str(tmp_path)).agg({"total_trips": "sum"}).first()[0]
+
+    assert total() == 100
+    trips.limit(50).coalesce(1).write.parquet(str(tmp_path / "more"))
+    for part in (tmp_path / "more").glob("part-*"):
+        shutil.copy(part, tmp_path / "trips.parquet")
+    assert total() == 150
