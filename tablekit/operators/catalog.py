@@ -146,22 +146,20 @@ def catalog_overview(listing: Listing) -> DataFrame:
     schemas = listing.schemas.groupBy("catalog_name").agg(
         F.count_distinct("schema_id").alias("n_schemas")
     )
-    listed = listing.tables_with("catalog_name", "table_type")
-    tables = listed.groupBy("catalog_name").agg(
-        F.count(F.lit(1)).alias("n_tables"),
-        F.count(F.when(F.upper("table_type").isin(*VIEW_TYPES), True)).alias("n_views"),
-    )
-    columns = (
-        listed.select("table_id", "catalog_name")
-        .join(columns_per_table(listing), "table_id")
+    tables = (
+        listing.tables_with("catalog_name", "table_type")
+        .join(columns_per_table(listing), "table_id", "left")
         .groupBy("catalog_name")
-        .agg(F.sum("n_columns").alias("n_columns"))
+        .agg(
+            F.count(F.lit(1)).alias("n_tables"),
+            F.count(F.when(F.upper("table_type").isin(*VIEW_TYPES), True)).alias("n_views"),
+            F.sum("n_columns").alias("n_columns"),
+        )
     )
     overview = (
         listing.catalogs.select("catalog_name")
         .join(schemas, "catalog_name", "left")
         .join(tables, "catalog_name", "left")
-        .join(columns, "catalog_name", "left")
     )
     return overview.select(
         "catalog_name",

@@ -333,9 +333,12 @@ def trips_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 TRIPS_SCHEMA_DRIFT_SQL = """
 WITH listed AS (
-  SELECT DISTINCT c.ordinal_position, c.column_name, c.type_text
+  SELECT min(c.column_name) AS column_name,
+         string_agg(DISTINCT c.type_text, ', ' ORDER BY c.type_text) AS type_text,
+         min(lower(trim(c.type_text))) AS first_type, max(lower(trim(c.type_text))) AS last_type
   FROM meta_columns c JOIN meta_tables t USING (table_id)
-  WHERE t.catalog_name = 'main' AND t.schema_name = 'taxi' AND t.table_name = 'trips'),
+  WHERE t.catalog_name = 'main' AND t.schema_name = 'taxi' AND t.table_name = 'trips'
+  GROUP BY lower(c.column_name)),
 actual AS (
   SELECT column_name,
          CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
@@ -347,7 +350,7 @@ SELECT coalesce(a.column_name, l.column_name) AS column_name, l.type_text AS lis
        a.actual_type,
        CASE WHEN a.column_name IS NULL THEN 'missing_in_data'
             WHEN l.column_name IS NULL THEN 'missing_in_listing'
-            WHEN lower(trim(l.type_text)) <> lower(trim(a.actual_type)) THEN 'type_differs'
+            WHEN l.first_type <> a.actual_type OR l.last_type <> a.actual_type THEN 'type_differs'
             ELSE 'match' END AS status
 FROM listed l FULL OUTER JOIN actual a ON lower(l.column_name) = lower(a.column_name)
 """
@@ -358,8 +361,9 @@ def schema_drift(
 ) -> DataFrame:
     """Compare a table's actual columns with its listed ones, names compared ignoring case.
 
-    ``listed_columns`` has ``column_name`` and ``type_text``.  The actual side is
-    the table's schema -- metadata, a handful of rows -- never its data.
+    ``listed_columns`` has ``column_name`` and ``type_text``.  Names that differ only in
+    case are one row with all their listed types; it matches only if each of them does.
+    The actual side is the table's schema -- metadata, a handful of rows -- never its data.
     """
     actual = spark.createDataFrame(
         [(f.name, f.dataType.simpleString().lower()) for f in data.schema.fields],
@@ -370,17 +374,20 @@ def schema_drift(
             ]
         ),
     )
-    listed = listed_columns.select(
-        F.col("column_name").alias("listed_name"), F.col("type_text").alias("listed_type")
+    types = F.array_sort(F.collect_set("type_text"))
+    listed = listed_columns.groupBy(F.lower("column_name").alias("folded_name")).agg(
+        F.min("column_name").alias("listed_name"),
+        F.when(F.size(types) > 0, F.array_join(types, ", ")).alias("listed_type"),
+        F.collect_set(F.lower(strip_white_space("type_text"))).alias("listed_types"),
     )
     joined = listed.join(
-        actual, F.lower(F.col("listed_name")) == F.lower(F.col("actual_name")), "full_outer"
+        actual, F.col("folded_name") == F.lower(F.col("actual_name")), "full_outer"
     )
     status = (
         F.when(F.col("actual_name").isNull(), "missing_in_data")
         .when(F.col("listed_name").isNull(), "missing_in_listing")
         .when(
-            F.lower(strip_white_space("listed_type")) != F.lower(strip_white_space("actual_type")),
+            F.exists("listed_types", lambda listed_type: listed_type != F.col("actual_type")),
             "type_differs",
         )
         .otherwise("match")
