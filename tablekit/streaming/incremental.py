@@ -2,10 +2,12 @@
 
 The store holds versions of the summary and a progress log.  Each run reads
 only the arrivals of days after the last processed day (a filter on
-``ingested_at`` that reaches the Parquet scan), aggregates them per
-(trip_year, vendor_id), merges those partial sums into the latest version by
-key, writes the merged summary as a new version, and then appends one
-progress record naming that version and its last day.  A run that stops
+``ingested_at`` that reaches the Parquet scan) and sums them per arrival day,
+trip_year and vendor_id.  Added up over the days, on top of the last totals,
+they give each group's totals after every day on which it changed.  One job
+does that for any number of days, and the summary after each of them can be
+read.  The totals are written as a new version; then one progress record is
+appended that names the version and its last day.  A run that stops
 before its progress record is written leaves the previous version current,
 so the next run redoes the same days; a day already processed is skipped.
 Files are only ever added: old versions stay until an operator prunes them.
@@ -17,7 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ from tablekit.sources.trips import read_trips
 
 PICKUP = "tpep_pickup_datetime"
 KEYS = ["trip_year", "vendor_id"]
+TOTALS = ["total_trips", "sum_distance", "n_distance"]
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -38,6 +41,7 @@ PROGRESS_SCHEMA = T.StructType(
 
 SUMMARY_SCHEMA = T.StructType(
     [
+        T.StructField("day", T.DateType()),
         T.StructField("trip_year", T.IntegerType()),
         T.StructField("vendor_id", T.LongType()),
         T.StructField("total_trips", T.LongType()),
@@ -63,10 +67,16 @@ class Progress:
     summary: str | None
 
 
-def read_progress(spark: SparkSession, store: str) -> Progress:
-    """The latest committed progress record of the store, or an empty one."""
+def read_progress(spark: SparkSession, store: str, day: dt.date | None = None) -> Progress:
+    """The latest committed progress record of the store, or an empty one.
+
+    Given a ``day``, the record of the run that processed it, if any has.
+    """
     log = spark.read.schema(PROGRESS_SCHEMA).json(f"{store}/progress")
-    latest = log.orderBy(F.desc("version")).limit(1).collect()
+    order = [F.desc("version")]
+    if day is not None:
+        order = [F.desc(F.col("last_day") >= F.lit(day)), F.when(F.col("last_day") >= F.lit(day), F.col("version")), *order]
+    latest = log.orderBy(*order).limit(1).collect()
     if not latest:
         return Progress(0, None, None)
     row = latest[0]
@@ -78,10 +88,11 @@ def _ensure_store(spark: SparkSession, store: str) -> None:
 
 
 def day_partials(arrivals: DataFrame) -> DataFrame:
-    """Partial sums per (trip_year, vendor_id) of a set of arrivals."""
+    """Sums per arrival day, trip_year and vendor_id of a set of arrivals."""
+    day = F.to_date("ingested_at").alias("day")
     return (
-        arrivals.select(calendar_year(PICKUP).alias("trip_year"), "vendor_id", "trip_distance")
-        .groupBy(*KEYS)
+        arrivals.select(day, calendar_year(PICKUP).alias("trip_year"), "vendor_id", "trip_distance")
+        .groupBy("day", *KEYS)
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
             F.sum("trip_distance").alias("sum_distance"),
@@ -90,17 +101,24 @@ def day_partials(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changed groups into a stored summary by key (NULL keys match NULL keys)."""
-    return (
-        stored.unionByName(changes)
-        .groupBy(*KEYS)
-        .agg(
-            F.sum("total_trips").alias("total_trips"),
-            F.sum("sum_distance").alias("sum_distance"),
-            F.sum("n_distance").cast("bigint").alias("n_distance"),
-        )
-    )
+def running_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each group's totals after every day in ``changes``, on top of the ``stored`` ones.
+
+    A group has one row per day, so its running total is over few rows.  NULL keys are groups.
+    """
+    so_far = Window.partitionBy(*KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stored.unionByName(changes).select("day", *KEYS, *[F.sum(c).over(so_far).alias(c) for c in TOTALS])
+
+
+def totals_after(spark: SparkSession, progress: Progress, day: dt.date | None) -> DataFrame:
+    """The last totals of each group, up to ``day``, in the version that ``progress`` names."""
+    if progress.summary is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA).drop("day")
+    rows = spark.read.schema(SUMMARY_SCHEMA).parquet(progress.summary)
+    if day is not None:
+        rows = rows.filter(F.col("day") <= F.lit(day))
+    latest = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*TOTALS), "day").alias("latest"))
+    return latest.select(*KEYS, "latest.*")
 
 
 def with_average(summary: DataFrame) -> DataFrame:
@@ -133,14 +151,10 @@ def refresh(
         new = new.filter(
             F.col("ingested_at") >= F.lit(progress.last_day + dt.timedelta(days=1)).cast("timestamp_ntz")
         )
-    stored = (
-        spark.read.schema(SUMMARY_SCHEMA).parquet(progress.summary)
-        if progress.summary
-        else spark.createDataFrame([], SUMMARY_SCHEMA)
-    )
+    stored = totals_after(spark, progress, None).withColumn("day", F.lit(progress.last_day).cast("date"))
     version = progress.version + 1
     target = f"{store}/summary/v{version:08d}-{uuid.uuid4().hex[:8]}"
-    merge_partials(stored, day_partials(new)).write.mode("errorifexists").parquet(target)
+    running_totals(stored, day_partials(new)).write.mode("errorifexists").parquet(target)
     progress = Progress(version, through, target)
     commit_progress(spark, store, progress)
     return progress
@@ -153,16 +167,10 @@ def commit_progress(spark: SparkSession, store: str, progress: Progress) -> None
     ).write.mode("append").json(f"{store}/progress")
 
 
-def stored_summary(spark: SparkSession, store: str) -> DataFrame:
-    """The current yearly summary of the store, with the mean distance."""
+def stored_summary(spark: SparkSession, store: str, day: dt.date | None = None) -> DataFrame:
+    """The yearly summary of the store, with the mean distance: the current one, or that after ``day``."""
     _ensure_store(spark, store)
-    progress = read_progress(spark, store)
-    summary = (
-        spark.read.schema(SUMMARY_SCHEMA).parquet(progress.summary)
-        if progress.summary
-        else spark.createDataFrame([], SUMMARY_SCHEMA)
-    )
-    return with_average(summary)
+    return with_average(totals_after(spark, read_progress(spark, store, day), day))
 
 
 def arrival_days(trips: DataFrame) -> DataFrame:
@@ -171,22 +179,16 @@ def arrival_days(trips: DataFrame) -> DataFrame:
 
 
 def incremental_yearly_refresh(
-    spark: SparkSession, source_dir: str, store: str | None = None, daily_runs: int = 7
+    spark: SparkSession, source_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Backfill the store, then refresh it one arrival day at a time for the last days.
+    """Bring the store up to the newest arrival day, which must be over; return its summary.
 
-    Mirrors a deployment: a first run folds in the history up to a cut-off,
-    a daily schedule then folds in one day per run, and a run repeated for a
-    processed day changes nothing.  Returns the stored summary.
+    A store that is behind by any number of days catches up in one job.  A run
+    repeated for processed days changes nothing.
     """
     store = store or workspace.fresh_folder(spark, "yearly-refresh")
     trips = read_trips(spark, source_dir)
-    days = [row["day"] for row in arrival_days(trips).collect()]
-    if not days:
-        return stored_summary(spark, store)
-    cut = max(0, len(days) - daily_runs - 1)
-    refresh(spark, trips, store, days[cut])
-    for day in days[cut + 1 :]:
-        refresh(spark, trips, store, day)
-    refresh(spark, trips, store, days[-1])
+    newest = trips.agg(F.to_date(F.max("ingested_at"))).first()[0]
+    if newest is not None:
+        refresh(spark, trips, store, newest)
     return stored_summary(spark, store)

@@ -96,14 +96,21 @@ def current_result(spark: SparkSession, output: str, keys: Sequence[str]) -> Dat
     return _latest_rows(spark, output, keys)
 
 
-def compact(spark: SparkSession, output: str, keys: Sequence[str]) -> int:
+def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last batch that a stream finished; its commit log has one file per batch."""
+    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
+    return commits.agg(F.max(F.regexp_extract("path", r"/(\d+)$", 1).try_cast("bigint"))).first()[0]
+
+
+def compact(spark: SparkSession, output: str, checkpoint: str, keys: Sequence[str]) -> int:
     """Snapshot the current result so later reads skip the log up to now.
 
     Safe while the stream runs: the snapshot covers batches up to the last
-    one already stored, and later batches are read from the log.  Returns the
-    last batch id the snapshot covers (-1 when nothing was stored yet).
+    one committed in ``checkpoint``.  A batch that is still being written, or
+    stopped half-way, stays in the log with all later ones.  Returns the
+    last batch id the snapshot covers (-1 when nothing was committed yet).
     """
-    through = spark.read.parquet(output).agg(F.max(BATCH_ID)).first()[0]
+    through = last_committed(spark, checkpoint)
     if through is None:
         return -1
     upto, _ = _latest_snapshot(spark, output)

@@ -126,6 +126,10 @@ def test_incremental_refresh_day_by_day(spark, odd, tmp_path):
             odd,
             INCREMENTAL_SQL.format(end=end.isoformat()),
         )
+    # The summary after any processed day can still be read, early ones included.
+    for day in (days[0], days[len(days) // 3], days[len(days) // 2], days[len(days) // 2 + 1], days[-4]):
+        end = day + dt.timedelta(days=1)
+        assert_same(incremental.stored_summary(spark, store, day), odd, INCREMENTAL_SQL.format(end=end.isoformat()))
 
 
 def test_incremental_registered_run_matches_full_summary(spark, odd, tmp_path):
@@ -203,12 +207,22 @@ def test_compaction_keeps_the_result(spark, odd, tmp_path):
     for i, path in enumerate(paths[:2]):
         os.rename(path, landing / f"arrival_{i:03d}")
     trip_streams.zip_ranking_stream(spark, glob, out, cp, files_per_batch=1)
-    first = compact(spark, out, ["pickup_zip"])
+    first = compact(spark, out, cp, ["pickup_zip"])
     assert first >= 1
-    assert compact(spark, out, ["pickup_zip"]) == first
+    assert compact(spark, out, cp, ["pickup_zip"]) == first
     for i, path in enumerate(paths[2:], start=2):
         os.rename(path, landing / f"arrival_{i:03d}")
     result = trip_streams.zip_ranking_stream(spark, glob, out, cp, files_per_batch=1)
     assert_same(result, odd, ZIP_SQL, rounding_tolerance=0.01 + 1e-9)
-    assert compact(spark, out, ["pickup_zip"]) > first
+    # A part of a batch that isn't committed yet: the snapshot must leave the batch to the log.
+    last = first + 2
+    spark.read.parquet(out).limit(1).selectExpr("pickup_zip", "trips", "avg_dist", f"{last + 1}L AS batch_id").write.parquet(
+        f"{tmp_path}/unfinished"
+    )
+    for file in (tmp_path / "unfinished").glob("part-*"):
+        os.rename(file, f"{out}/{file.name}")
+    assert compact(spark, out, cp, ["pickup_zip"]) == last
+    for file in (tmp_path / "unfinished").parent.glob("out/part-*"):
+        if pq.read_table(file, columns=["batch_id"]).to_pydict()["batch_id"] == [last + 1]:
+            os.rename(file, tmp_path / "unfinished" / file.name)
     assert_same(current_result(spark, out, ["pickup_zip"]), odd, ZIP_SQL, rounding_tolerance=0.01 + 1e-9)
