@@ -1,8 +1,9 @@
 """Bounded-memory estimates: distinct counts, heavy hitters and quantiles.
 
-Each aggregate keeps a fixed-size sketch per group and partition; sketches are
-merged in the final aggregate, so memory does not grow with the rows scanned
-and the shuffle carries one sketch per group and partition.
+Each aggregate keeps a fixed-size sketch per group and input split, so memory does
+not grow with the rows scanned.  Sketches are merged in two steps: first in
+``MERGERS`` parts per group, then those.  So no task has to merge the sketches of
+all splits, which on a large table would be hundreds of thousands.
 """
 
 from __future__ import annotations
@@ -13,6 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MERGERS = 1024
+
+
+def in_two_steps(df: DataFrame, keys: Sequence[str], sketches: Sequence[Column], merged: Sequence[Column]) -> DataFrame:
+    """Aggregate ``df`` by ``keys`` into ``sketches`` per part, and those into ``merged``."""
+    parts = df.withColumn("_part", F.spark_partition_id() % MERGERS).groupBy(*keys, "_part").agg(*sketches)
+    return parts.groupBy(*keys).agg(*merged)
+
+
 def lg_config_k_for(relative_error: float) -> int:
     """Smallest HLL register exponent whose standard error is under a sixth of the bound.
 
@@ -26,12 +36,14 @@ def lg_config_k_for(relative_error: float) -> int:
     return lg
 
 
-def approx_distinct(c: str | Column, relative_error: float) -> Column:
-    """Estimated number of distinct non-NULL values; duplicates never change it.
+def distinct_sketch(c: str | Column, relative_error: float) -> Column:
+    """Sketch of the distinct non-NULL values; duplicates never change it."""
+    return F.hll_sketch_agg(c, lg_config_k_for(relative_error))
 
-    Small counts are held exactly by the sketch's coupon lists.
-    """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k_for(relative_error)))
+
+def approx_distinct(sketch: str) -> Column:
+    """Estimated number of distinct values in all of a group's sketches; small ones are exact."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
 def heavy_hitters(
@@ -39,23 +51,36 @@ def heavy_hitters(
 ) -> DataFrame:
     """Approximate ``k`` most frequent non-NULL values of ``item`` and their counts.
 
-    One frequent-items sketch of ``max_items_tracked`` counters per partition;
+    Each frequent-items sketch has ``max_items_tracked`` counters;
     a count is off by at most about 3.5 / max_items_tracked of the rows.
     Returns ``item`` and ``count`` ordered by count descending, then item.
     """
-    top = df.select(
-        F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(max_items_tracked)).alias("top")
+    tracked = F.lit(max_items_tracked)
+    merged = in_two_steps(
+        df,
+        [],
+        [F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch")],
+        [F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.count("sketch").alias("n")],
     )
+    # Without rows there is no sketch to read.
+    top = F.when(F.col("n") > 0, F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)))
     return (
-        top.select(F.explode("top").alias("entry"))
+        merged.select(F.explode(top).alias("entry"))
         .select(F.col("entry.item").alias(item), F.col("entry.count").alias("count"))
         .orderBy(F.desc("count"), F.asc_nulls_first(item))
     )
 
 
-def approx_quantiles(
-    c: str | Column, probabilities: Sequence[float], rank_error: float
-) -> Column:
-    """Values present in the data at the given ranks, within ``rank_error`` of n in rank."""
-    accuracy = max(1, int(round(1.0 / rank_error)))
-    return F.percentile_approx(c, list(probabilities), accuracy)
+def quantile_sketch(c: str | Column, rank_error: float) -> Column:
+    """Sketch of the values of ``c`` that tells ranks within ``rank_error`` of their number.
+
+    The error is about 2.3 / k**0.9 for a sketch of size k; aiming at a sixth of the
+    allowed one leaves room for chance and merging.
+    """
+    size = int((6 * 2.3 / rank_error) ** (1 / 0.9)) + 1
+    return F.kll_sketch_agg_double(c, min(max(size, 8), 65_535))
+
+
+def approx_quantiles(sketch: str, probabilities: Sequence[float]) -> Column:
+    """Values present in the data at the given ranks; fails on a sketch without values."""
+    return F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(float(p)) for p in probabilities]))

@@ -2,7 +2,7 @@
 
 Distinct counts use HLL sketches, the zip ranking a frequent-items sketch and
 the distance percentiles a quantile summary; each keeps fixed-size state per
-group and input split and merges it in the final aggregate.  Repeated
+group and input split, merged in two steps.  Repeated
 deliveries cannot inflate a distinct count, since a sketch sees a value once
 however often it arrives.
 """
@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import calendar_year
-from tablekit.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from tablekit.operators.sketches import (
+    approx_distinct,
+    approx_quantiles,
+    distinct_sketch,
+    heavy_hitters,
+    in_two_steps,
+    quantile_sketch,
+)
 from tablekit.sources.trips import read_trips
 
 PICKUP = "tpep_pickup_datetime"
@@ -24,8 +31,11 @@ def approx_distinct_zips_by_vendor(
 ) -> DataFrame:
     """Estimated number of distinct pickup zips per vendor (NULL vendor is a group)."""
     trips = read_trips(spark, source_dir)
-    return trips.groupBy("vendor_id").agg(
-        approx_distinct("pickup_zip", relative_error).cast("bigint").alias("n_pickup_zips")
+    return in_two_steps(
+        trips.select("vendor_id", "pickup_zip"),
+        ["vendor_id"],
+        [distinct_sketch("pickup_zip", relative_error).alias("zips")],
+        [approx_distinct("zips").cast("bigint").alias("n_pickup_zips")],
     )
 
 
@@ -34,11 +44,11 @@ def approx_unique_trips_by_year(
 ) -> DataFrame:
     """Rows per pickup year and the estimated number of distinct trips among them."""
     trips = read_trips(spark, source_dir)
-    counted = trips.select(calendar_year(PICKUP).alias("trip_year"), "trip_id").groupBy(
-        "trip_year"
-    ).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        approx_distinct("trip_id", relative_error).cast("bigint").alias("estimate"),
+    counted = in_two_steps(
+        trips.select(calendar_year(PICKUP).alias("trip_year"), "trip_id"),
+        ["trip_year"],
+        [F.count(F.lit(1)).alias("n"), distinct_sketch("trip_id", relative_error).alias("trips")],
+        [F.sum("n").alias("n_rows"), approx_distinct("trips").cast("bigint").alias("estimate")],
     )
     return counted.select(
         "trip_year", "n_rows", F.least("estimate", "n_rows").alias("n_trips")
@@ -56,19 +66,18 @@ def approx_zip_ranking(
 
 
 def distance_quantiles_by_year(
-    spark: SparkSession, source_dir: str, rank_error: float = 1e-4
+    spark: SparkSession, source_dir: str, rank_error: float = 0.01
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trip distance per pickup year."""
     trips = read_trips(spark, source_dir)
-    summary = (
-        trips.select(calendar_year(PICKUP).alias("trip_year"), "trip_distance")
-        .groupBy("trip_year")
-        .agg(
-            F.count("trip_distance").alias("n_values"),
-            approx_quantiles("trip_distance", [0.5, 0.9, 0.99], rank_error).alias("q"),
-        )
+    summary = in_two_steps(
+        trips.select(calendar_year(PICKUP).alias("trip_year"), "trip_distance"),
+        ["trip_year"],
+        [F.count("trip_distance").alias("n"), quantile_sketch("trip_distance", rank_error).alias("distances")],
+        [F.sum("n").alias("n_values"), F.kll_merge_agg_double("distances").alias("distances")],
     )
-    return summary.select(
+    quantiles = F.when(F.col("n_values") > 0, approx_quantiles("distances", [0.5, 0.9, 0.99]))
+    return summary.withColumn("q", quantiles).select(
         "trip_year",
         "n_values",
         F.col("q")[0].alias("p50"),

@@ -19,6 +19,18 @@ def _con(source: str):
     return con
 
 
+def test_estimates_of_an_empty_table(spark, sf01, tmp_path):
+    spark.read.parquet(os.path.join(sf01, "trips.parquet")).limit(0).write.parquet(f"{tmp_path}/trips.parquet")
+    for report in (ar.approx_distinct_zips_by_vendor, ar.approx_unique_trips_by_year, ar.approx_zip_ranking, ar.distance_quantiles_by_year):
+        assert report(spark, str(tmp_path)).collect() == []
+
+
+def test_sketches_are_merged_in_parts_first(spark, sf01):
+    for report in (ar.approx_distinct_zips_by_vendor, ar.approx_unique_trips_by_year, ar.approx_zip_ranking, ar.distance_quantiles_by_year):
+        plan = report(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
+        assert "_part" in plan and plan.count("Aggregate(") >= 4
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_distinct_zips_within_bound(spark, request, folder):
     source = request.getfixturevalue(folder)
