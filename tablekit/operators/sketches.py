@@ -57,13 +57,12 @@ def heavy_hitters(
     """
     tracked = F.lit(max_items_tracked)
     merged = in_two_steps(
-        df,
-        [],
+        df.withColumn("_all", F.lit(0)),  # grouped, as sketches can't be merged where there are none
+        ["_all"],
         [F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch")],
-        [F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.count("sketch").alias("n")],
+        [F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")],
     )
-    # Without rows there is no sketch to read.
-    top = F.when(F.col("n") > 0, F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))
     return (
         merged.select(F.explode(top).alias("entry"))
         .select(F.col("entry.item").alias(item), F.col("entry.count").alias("count"))
