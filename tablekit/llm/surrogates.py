@@ -47,8 +47,6 @@ _KINDS = "|".join(
 # Entities begin with one of these characters, and within a word only at a digit.  Checked
 # first, this passes over most places of a text at once.
 ENTITY = rf"(?=[\w.%+(\-Г])(?:(?<!\w)|(?=\d))(?:{_KINDS})"
-# Texts without two digits or any of this hold no entity and are left alone.
-_HINTS = ["@", "Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Господин", "Госпожа"]
 _KEPT = rf"^(?:\+\d{{1,3}}(?!\d)|AKIA|{_TITLE}|\d(?=[\d\x20-]{{12,}}$))?"
 
 _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ"]
@@ -157,9 +155,7 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
         both = F.zip_with(pieces, F.transform(found, lambda e: surrogate(e, key)), lambda p, s: F.concat(p, F.coalesce(s, F.lit(""))))
         return F.array_join(both, "")
 
-    text = F.col("text")
-    hinted = functools.reduce(Column.__or__, [text.contains(h) for h in _HINTS]) | text.rlike(r"\d\d")
-    found = F.when(hinted, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     marked = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     text = F.when(F.size("_found") > 0, joined(F.col("_found"))).otherwise(F.col("text"))
     return marked.withColumns({"text": text, "n_entities": F.size("_found").cast("long")}).drop("_found")
