@@ -8,9 +8,12 @@ permutation can't map two entities to one, so distinctness holds by construction
 any number of documents and without a table of all entities.
 
 What stays as it is: punctuation, the country code of a phone number, the first digit
-and the validity of a card number, the prefix of an access key, and a title with the
-last letter of the name after it, which carry the gender.  Mail domains end in the
-reserved ``.example``.
+and the validity of a card number, the prefix of an access key, and the titles, particles
+and last letters of names, which carry the gender.  Mail domains end in the reserved
+``.example``.
+
+A name is found by its title.  Each of its parts has its own surrogate and is also replaced
+where it stands alone in the same text.
 
 Everything is a column expression: a text is split at its entities and put together
 again with the surrogates between the pieces.
@@ -26,7 +29,12 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.text_statistics import let
 
-_TITLE = r"(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.?\x20"
+_TITLE = r"(?:(?:Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.?\x20(?:(?:Dr|Prof)\.\x20)*+|(?:(?:Dr|Prof)\.\x20)++)"
+_LETTERS = r"[\p{L}\p{M}]"
+# A word of a name, such as McDonald, O'Brien or d'Arc, but without the 's of a genitive.
+_PART = rf"(?:[dl]['’])?\p{{Lu}}{_LETTERS}*+(?:['’](?!s(?!{_LETTERS})){_LETTERS}++)*+"
+_PARTICLES = r"(?:(?:von|van|vom|zu|zum|zur|der|den|ten|ter|de|del|della|di|da|dos|du|la|le|y|bin|ibn|al|el)[\x20-])*+"
+_NAME = rf"{_PARTICLES}(?:(?:\p{{Lu}}\.)++(?=\x20{_PARTICLES}\p{{Lu}})|{_PART}(?:-{_PART})*+)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _IP = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 
@@ -35,19 +43,23 @@ _KINDS = "|".join(
     [
         r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",  # mail address
         _IP,
-        r"(?<![\w+])\+\d{1,3}(?:[\x20().-]{1,2}\d{2,4}){2,5}(?!\d)",  # phone number, international
-        r"(?<![\w(])\(\d{3}\)\x20?\d{3}-\d{4}(?!\d)",  # phone number, national
+        r"(?<![\w+])\+\d(?:[\x20()./-]{0,2}\d){6,14}(?!\d)",  # phone number, international
+        r"(?<![\w(])\(\d{3}\)[\x20-]?\d{3}[\x20.-]\d{4}(?!\d)",  # phone number, national
+        r"(?<![\w.-])(?:1[\x20.-])?\d{3}(?:-\d{3}-|\.\d{3}\.|\x20\d{3}\x20)\d{4}(?![\w-]|[\x20.]\d)",  # the same without brackets
         r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
         r"(?<![\w-])\d(?:[\x20-]?\d){12,18}(?![\w-])",  # card number
         r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",  # access key
         r"(?<!\w)(?=[a-f]*+\d)[0-9a-f]{16,}(?!\w)",  # token or password in hex
-        rf"(?<!\w){_TITLE}\p{{Lu}}\p{{Ll}}++",  # name after a title
+        rf"(?<!\w){_TITLE}{_NAME}(?:\x20(?!{_TITLE}){_NAME})*+",  # name after a title
     ]
 )
 # Entities begin with one of these characters, and within a word only at a digit.  Checked
 # first, this passes over most places of a text at once.
 ENTITY = rf"(?=[\w.%+(\-Г])(?:(?<!\w)|(?=\d))(?:{_KINDS})"
-_KEPT = rf"^(?:\+\d{{1,3}}(?!\d)|AKIA|{_TITLE}|\d(?=[\d\x20-]{{12,}}$))?"
+_CARD = r"^\d(?:[\x20-]?\d){12,18}$"
+# Country codes are told from the rest of an unbroken number by their first digits.
+_COUNTRY = r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_KEPT = rf"^(?:{_COUNTRY}|1(?=[\x20.-])|AKIA|{_TITLE})?"
 
 _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ"]
 _CYRILLIC = ["аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
@@ -66,7 +78,7 @@ def _shifted(part: Column, other: Column, key: str, classes: list[str]) -> Colum
         found = c
         for letters in classes:
             at = F.instr(F.lit(letters), c)
-            found = F.when(at > 0, F.substr(F.lit(letters), ((at - 1 + by) % len(letters) + 1).cast("int"), F.lit(1))).otherwise(found)
+            found = F.when((at > 0) & (c != ""), F.substr(F.lit(letters), ((at - 1 + by) % len(letters) + 1).cast("int"), F.lit(1))).otherwise(found)
         return found
 
     def all_moved(digest: Column) -> Column:
@@ -123,20 +135,36 @@ def _card(number: Column, key: str) -> Column:
     return let(changed, lambda c: F.concat(c, F.pmod(_check_sum(number) - _check_sum(F.concat(c, F.lit("0"))), F.lit(10)).cast("string")))
 
 
+def _name_part(part: Column, key: str) -> Column:
+    """A part of a name with its last letter kept, if it has others; particles and what joins parts stay."""
+    changed = F.greatest(F.length(part) - 1, F.lit(1))
+    moved = F.concat(_permuted(F.substr(part, F.lit(1), changed), key), F.substr(part, changed + 1))
+    return F.when(part.rlike(rf"^(?:[dl]['’])?\p{{Lu}}"), moved).otherwise(part)
+
+
+def _with_names(found: Column) -> Column:
+    """Pattern of the entities of a text and of the parts of the names ``found`` in it."""
+    names = F.filter(found, lambda e: e.rlike(rf"^{_TITLE}"))
+    parts = F.flatten(F.transform(names, lambda e: F.split(F.regexp_replace(e, rf"^{_TITLE}", ""), r"[\x20-]")))
+    parts = F.array_distinct(F.filter(parts, lambda p: p.rlike(rf"^{_PART}$") & (F.length(p) > 1)))
+    alone = F.concat(F.lit(rf"{ENTITY}|(?<![\w\p{{L}}\p{{M}}])(?:"), F.array_join(parts, "|"), F.lit(r")(?![\w\p{L}\p{M}])"))
+    return F.when(F.size(parts) > 0, alone).otherwise(F.lit(ENTITY))
+
+
 def surrogate(entity: Column, key: str) -> Column:
-    """The surrogate of one entity, as found by ``ENTITY``."""
+    """The surrogate of one entity, as found by ``ENTITY``, or of a part of a name."""
 
     def of(e: Column) -> Column:
         kept = F.regexp_extract(e, _KEPT, 0)
         rest = F.substr(e, F.length(kept) + 1)
-        name = let(rest, lambda r: F.concat(_permuted(F.substr(r, F.lit(1), F.length(r) - 1), key), F.right(r, F.lit(1))))
+        name = F.array_join(F.transform(F.split(rest, r"(?<=[\x20-])|(?=[\x20-])"), lambda part: _name_part(part, key)), "")
         mail = F.regexp_replace(_permuted(F.regexp_extract(e, r"^(.*)\.", 1), key), "$", "-")
         return (
             F.when(e.contains("@"), F.concat(mail, F.regexp_extract(e, r"[^.]+$", 0), F.lit(".example")))
             .when(e.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(e, key))
-            .when(e.rlike(r"^\d[\d\x20-]{12,}$"), _card(e, key))
+            .when(e.rlike(_CARD), _card(e, key))
             .when(e.rlike(r"^[0-9a-f]{16,}$"), _permuted(e, key, _HEX_CLASSES))
-            .when(e.rlike(rf"^{_TITLE}"), F.concat(kept, name))
+            .when(e.rlike(r"^(?!AKIA[0-9A-Z]{16}$)\p{L}"), F.concat(kept, name))
             .otherwise(F.concat(kept, _permuted(rest, key)))
         )
 
@@ -150,12 +178,15 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
     NULL and a text without entities stays as it is, both with 0 entities.
     """
 
-    def joined(found: Column) -> Column:
-        pieces = F.split("text", ENTITY, -1)
+    def joined(pieces: Column, found: Column) -> Column:
         both = F.zip_with(pieces, F.transform(found, lambda e: surrogate(e, key)), lambda p, s: F.concat(p, F.coalesce(s, F.lit(""))))
         return F.array_join(both, "")
 
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    marked = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    text = F.when(F.size("_found") > 0, joined(F.col("_found"))).otherwise(F.col("text"))
-    return marked.withColumns({"text": text, "n_entities": F.size("_found").cast("long")}).drop("_found")
+    first = F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
+    named = F.exists("_found", lambda e: e.rlike(rf"^{_TITLE}"))
+    marked = docs.withColumn("_found", first).withColumn("_pattern", F.when(named, _with_names(F.col("_found"))))
+    again = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
+    marked = marked.withColumn("_found", F.when(named, again).otherwise(F.col("_found")))
+    pieces = F.when(F.col("_pattern").isNull(), F.split("text", ENTITY, -1)).otherwise(F.split("text", F.col("_pattern"), -1))
+    text = F.when(F.size("_found") > 0, joined(pieces, F.col("_found"))).otherwise(F.col("text"))
+    return marked.withColumns({"text": text, "n_entities": F.size("_found").cast("long")}).drop("_found", "_pattern")
