@@ -7,12 +7,15 @@ trust the earlier ones too much.
 
 The models are fitted on a bounded sample of the labelled documents and then applied to
 every document.  A text counts as the set of its words, so one insult weighs as much in a
-long text as in a short one.
+long text as in a short one.  The models know every word, however many there are, that is
+found in toxic documents clearly more or less often than chance would have it.  The weaker
+that evidence, the more the word's weight is held back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 from tablekit.llm.corpus import slices, words
 
 LABELLED = 8_000  # documents that the models are fitted on, at most
-WORDS = 100  # words that they know, at most
+_LEAST_DOCUMENTS = 3  # labelled ones that hold a word, for the models to know it
+_EVIDENCE = 2.0  # standard deviations from the usual share of toxic documents, for the same
 _FOLDS = 5
 
 
@@ -32,43 +36,84 @@ def _bare(texts: Column) -> Column:
     return F.array_distinct(F.transform(words(F.lower(texts)), lambda w: F.regexp_replace(w, r"^\p{Punct}+|\p{Punct}+$", "")))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 15) -> np.ndarray:
-    """Weights of a logistic regression, the last one the intercept, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    weights = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
+class Found(NamedTuple):
+    """Known words of some texts: the text and the word of each, every pair once."""
+
+    text: np.ndarray
+    word: np.ndarray
+    words: int  # number of all known words
+
+
+def _probability(found: Found, more: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weights`` are those of the words, then those of the columns of ``more``."""
+    margin = np.bincount(found.text, weights[found.word], len(more)) + more @ weights[found.words :]
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Solve ``product(x) = wanted`` by conjugate gradients, to a hundredth."""
+    x, rest = np.zeros_like(wanted), wanted
+    scaled = rest / diagonal
+    way, size = scaled, rest @ scaled
+    enough = 1e-4 * size
+    for _ in range(50):
+        if size <= enough:
+            break
+        along = product(way)
+        step = size / (way @ along)
+        x, rest = x + step * way, rest - step * along
+        scaled = rest / diagonal
+        before, size = size, rest @ scaled
+        way = scaled + size / before * way
+    return x
+
+
+def _logistic(found: Found, more: np.ndarray, y: np.ndarray, used: np.ndarray, penalty: float = 30.0, steps: int = 15) -> np.ndarray:
+    """Weights of a logistic regression on the ``used`` texts, by Newton steps; the first column of ``more`` is 1."""
+
+    def per_weight(value: np.ndarray, columns: np.ndarray = more) -> np.ndarray:
+        return np.concatenate([np.bincount(found.word, value[found.text], found.words), columns.T @ value])
+
+    usual = (y @ used) / max(used.sum(), 1)
+    n, surplus = per_weight(used), per_weight((y - usual) * used)
+    ridge = penalty / np.clip(surplus**2 / np.maximum(n * usual * (1 - usual), 1e-9), 0.1, 40) ** 2
+    ridge[found.words :] = 0.1
+    ridge[found.words] = 1e-6
+    weights = np.zeros(len(ridge))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
-        move = np.linalg.solve(hessian, x.T @ (y - p) - ridge * weights)
+        p = _probability(found, more, weights)
+        curve = (p * (1 - p) + 1e-9) * used
+
+        def product(v: np.ndarray, curve: np.ndarray = curve) -> np.ndarray:
+            return per_weight(curve * (np.bincount(found.text, v[found.word], len(more)) + more @ v[found.words :])) + ridge * v
+
+        move = _solve(product, per_weight(curve, more**2) + ridge, per_weight((y - p) * used) - ridge * weights)
         weights += move
-        if np.abs(move).max() < 1e-6:
+        if np.abs(move).max() < 0.05:
             break
     return weights
 
 
-def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-
-
-def fit_chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+def fit_chain(found: Found, y: np.ndarray) -> list[np.ndarray]:
     """One model for each column of ``y``; each also sees the out-of-fold probabilities before it."""
-    fold, models = np.arange(len(x)) % _FOLDS, []
-    for target in y.T:
-        models.append(_logistic(x, target))
-        held_out = np.zeros(len(x))
-        for f in range(_FOLDS):
-            held_out[fold == f] = _probability(x[fold == f], _logistic(x[fold != f], target[fold != f]))
-        x = np.hstack([x, held_out[:, None]])
+    fold, more, models = np.arange(len(y)) % _FOLDS, np.ones((len(y), 1)), []
+    for k, target in enumerate(y.T, 1):
+        models.append(_logistic(found, more, target, np.ones(len(y))))
+        if k < y.shape[1]:
+            held_out = np.zeros(len(y))
+            for f in range(_FOLDS):
+                weights = _logistic(found, more, target, (fold != f).astype(float))
+                held_out[fold == f] = _probability(found, more, weights)[fold == f]
+            more = np.hstack([more, held_out[:, None]])
     return models
 
 
-def apply_chain(x: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+def apply_chain(found: Found, texts: int, models: list[np.ndarray]) -> np.ndarray:
     """Probability of each category, one column each."""
+    more = np.ones((texts, 1))
     for model in models:
-        x = np.hstack([x, _probability(x, model)[:, None]])
-    return x[:, -len(models) :]
+        more = np.hstack([more, _probability(found, more, model)[:, None]])
+    return more[:, 1:]
 
 
 def score(docs: DataFrame, labelled: DataFrame, categories: Mapping[str, Column]) -> DataFrame:
@@ -84,22 +129,25 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Mapping[str, Column]
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     sample = docs.join(F.broadcast(chosen), "doc_id").select(_bare(F.col("text")).alias("_words"), *labels).checkpoint()
 
-    # Words that tell most: those whose share of toxic documents is farthest from the usual.
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum(names[-1]), F.lit(0.0))).first()
     usual = toxic / max(n, 1)
     counts = sample.select(F.explode("_words").alias("word"), names[-1]).groupBy("word").agg(F.count("*").alias("n"), F.sum(names[-1]).alias("toxic"))
-    gain = (F.col("toxic") - F.col("n") * usual) / F.sqrt(F.col("n") + 1.0)
-    known = [r.word for r in counts.filter("n >= 3 and word != ''").orderBy(F.desc(F.abs(gain)), "word").limit(WORDS).collect()]
-
-    place = F.create_map(*[F.lit(v) for i, w in enumerate(known) for v in (w, i)]) if known else None
-    found = F.filter(F.transform("_words", lambda w: place[w]), lambda i: i.isNotNull()) if known else F.array()
-    rows = sample.select(found.cast("array<int>").alias("at"), *names).toPandas()
-    x = np.zeros((len(rows), len(known)))
-    for i, at in enumerate(rows["at"]):
-        x[i, np.asarray(at, int)] = 1
-    models = fit_chain(x, rows[names].to_numpy(float)) if toxic else None
+    surplus = F.col("toxic") - F.col("n") * usual
+    telling = surplus * surplus >= F.col("n") * (_EVIDENCE**2 * usual * (1 - usual))
+    known = counts.filter((F.col("n") >= _LEAST_DOCUMENTS) & (F.col("word") != "") & telling)
+    known = known.select("word", F.xxhash64("word").alias("hash")).toPandas().sort_values("hash")
+    rows = sample.select(F.transform("_words", lambda w: F.xxhash64(w)).alias("hashes"), *names).toPandas()
+    models = None
+    if toxic and len(known):
+        hashes, own = known["hash"].to_numpy(), np.concatenate(rows["hashes"].to_list())
+        at = np.minimum(np.searchsorted(hashes, own), len(known) - 1)
+        hit = hashes[at] == own
+        text = np.repeat(np.arange(len(rows)), rows["hashes"].map(len))
+        models = fit_chain(Found(text[hit], at[hit], len(known)), rows[names].to_numpy(float))
+    learnt = docs.sparkSession.sparkContext.broadcast((known["word"].to_list(), models))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, models = learnt.value
         index = pa.array(known, pa.string())
         for batch in batches:
             for part in slices(batch, "text"):
@@ -109,9 +157,9 @@ def score(docs: DataFrame, labelled: DataFrame, categories: Mapping[str, Column]
                 column = pc.index_in(pc.utf8_trim(word.dictionary, "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"), index)
                 column = pc.fill_null(column, -1).to_numpy(zero_copy_only=False)[word.indices.to_numpy()]
                 row = np.repeat(np.arange(len(text)), np.diff(split.offsets.to_numpy()))
-                x = np.zeros((len(text), len(known)))
-                x[row[column >= 0], column[column >= 0]] = 1
-                p = apply_chain(x, models) if models else np.zeros((len(text), len(names)))
+                pairs = np.unique((row * len(known) + column)[column >= 0])
+                found = Found(*np.divmod(pairs, max(len(known), 1)), len(known))
+                p = apply_chain(found, len(text), models) if models else np.zeros((len(text), len(names)))
                 yield pa.record_batch([part.column("doc_id"), *map(pa.array, p.T.copy()), pa.array(p[:, -1] >= 0.3)], ["doc_id", *names, "toxic"])
 
     columns = ", ".join(f"{name} double" for name in names)
