@@ -1,6 +1,7 @@
 """Pack documents into training sequences by best fit, merging the underfull ones in a tree.
 
-Each partition packs its own pieces by best fit, longest first.  Its fullest
+The pieces are spread over the partitions by a hash, so that each sees the whole mix of
+lengths.  Each partition packs its own by best fit, longest first.  Its fullest
 sequences are final.  The others go on as items of the next, smaller round,
 where the rest of several partitions is packed again, until one partition is left.
 
@@ -114,6 +115,7 @@ def pack(parts: DataFrame, capacity: int, fan_in: int = 32) -> DataFrame:
     waiting = parts.select(
         F.array("_item").alias("items"), F.array(F.lit(0).cast("long")).alias("offsets"), F.col("length").alias("used")
     )
+    waiting = waiting.repartition(parts.rdd.getNumPartitions() or 1, F.xxhash64("items")).checkpoint()
     partitions, done = waiting.rdd.getNumPartitions(), []
     while True:
         last = partitions == 1
