@@ -4,7 +4,7 @@ Centroids are fitted on a bounded sample of the vectors.  Every vector goes to t
 its nearest centroid, and also to others that are nearly as near, so that vectors at a
 border are found from both sides.  The centroids nearest to a vector are searched in a
 neighbour graph held in memory.  A query reads the lists whose centroid is at most a given
-ratio farther than its nearest one.  Scores are exact, from the original vectors.
+ratio farther than its nearest one, and more if those hold too few vectors.  Scores are exact, from the original vectors.
 
 Equal vectors are stored once, with the smallest ids that a result can need.  Long lists
 are cut into blocks, each with all queries of the list, so no task gets a whole list.
@@ -63,16 +63,30 @@ def _walk(vectors: np.ndarray, centroids: np.ndarray, graph: np.ndarray, keep: i
     return found, cosine[rows, best]
 
 
-def _lists(pdf: pd.DataFrame, centroids: np.ndarray, graph: np.ndarray, keep: int, ratio: float) -> pd.DataFrame:
-    """One row for each vector and list whose centroid is within ``ratio`` of the nearest distance."""
+def _lists(
+    pdf: pd.DataFrame, centroids: np.ndarray, graph: np.ndarray, keep: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0
+) -> pd.DataFrame:
+    """One row for each vector and list whose centroid is within ``ratio`` of the nearest distance.
+
+    With the ``sizes`` of all lists, the next nearest are added until they hold ``least`` vectors.
+    """
     out = []
     for at in range(0, len(pdf), 1000):
         part = pdf.iloc[at : at + 1000]
         found, cosine = _walk(np.stack(part["unit"].to_numpy()), centroids, graph, min(keep, len(centroids)))
         distance = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-        row, column = np.nonzero(np.isfinite(distance) & (distance <= ratio * distance[:, :1] + 1e-9))
-        out.append(part.iloc[row].assign(list=found[row, column]))
-    return pd.concat(out) if out else pdf.assign(list=0)
+        near = np.isfinite(distance) & (distance <= ratio * distance[:, :1] + 1e-9)
+        if sizes is not None:
+            held = np.cumsum(np.where(np.isfinite(distance), sizes[found], 0), axis=1)
+            near[:, 1:] |= np.isfinite(distance[:, 1:]) & (held[:, :-1] < least)
+            for i in np.flatnonzero(held[:, -1] < least):  # too few in all lists that the walk found
+                order = np.argsort(-(centroids @ part["unit"].iloc[i]))
+                order = order[: np.searchsorted(np.cumsum(sizes[order]), least) + 1]
+                out.append(part.iloc[np.full(len(order), i)].assign(list=order, nearest=False))
+                near[i] &= ~np.isin(found[i], order)
+        row, column = np.nonzero(near)
+        out.append(part.iloc[row].assign(list=found[row, column], nearest=column == 0))
+    return pd.concat(out) if out else pdf.assign(list=0, nearest=False)
 
 
 def search(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
@@ -101,19 +115,22 @@ def search(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     centroids = _fit(sample, int(min(LISTS, max(1, len(sample) ** 0.5))))
     index = spark.sparkContext.broadcast((centroids, _graph(centroids)))
 
-    def listed(keep: int, ratio: float):
+    def listed(keep: int, ratio: float, *enough):
         def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in parts:
-                yield _lists(part, *index.value, keep, ratio)
+                yield _lists(part, *index.value, keep, ratio, *enough)
 
         return run
 
-    entries = stored.mapInPandas(listed(4, 1.2), "vector array<double>, unit array<double>, ids array<long>, list long")
+    entries = stored.mapInPandas(listed(4, 1.2), "vector array<double>, unit array<double>, ids array<long>, list long, nearest boolean")
     entries = entries.drop("unit").checkpoint()
+    sizes = np.zeros(len(centroids), int)  # each vector counts in its nearest list only
+    for row in entries.filter("nearest").groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
     blocks = entries.groupBy("list").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     entries = entries.join(blocks, "list").select("list", F.pmod(F.xxhash64("ids"), "blocks"), "vector", "ids").toDF("list", "block", "vector", "ids")
     asked = valid.filter("query").select("vec_id", "vector", "unit").mapInPandas(
-        listed(64, 1.7), "vec_id long, vector array<double>, unit array<double>, list long"
+        listed(64, 1.7, sizes, k + 1), "vec_id long, vector array<double>, unit array<double>, list long, nearest boolean"
     )
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     asked = asked.join(blocks, "list").select("list", every, "vec_id", "vector").toDF("list", "block", "vec_id", "vector")
