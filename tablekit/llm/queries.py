@@ -8,7 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import workspace
-from tablekit.llm import boilerplate, curriculum_mix, ngram_join, outlier_rules, pitman_yor, posting_lists, record_files, residual_packing, surrogates, toxicity_chain
+from tablekit.llm import (
+    boilerplate,
+    curriculum_mix,
+    fill_in_middle,
+    ngram_join,
+    outlier_rules,
+    pitman_yor,
+    posting_lists,
+    record_files,
+    residual_packing,
+    surrogates,
+    toxicity_chain,
+    url_rules,
+)
 from tablekit.llm.corpus import WORD, read
 
 # Weights 5, 2 and 1 over the whole of training: the heavy sources fade, the light ones grow.
@@ -101,3 +114,43 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents with a model learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return pitman_yor.score(read(spark, source_dir, "documents"), held_out)
+
+
+# Rules for web addresses: whole domains, and parts of one site.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+URL_VERDICTS_SQL = r"""
+WITH rules(rule, verdict) AS (
+  VALUES ('org/', 'allow'), ('example.org/es/', 'block'), ('example.org/en/1', 'block'), ('com/fr/', 'allow'), ('com/de/', 'block')
+), addresses AS (
+  SELECT page_id, row_number() OVER () AS n,
+    coalesce(translate(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+    coalesce(regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1, 's'), '') AS path
+  FROM pages
+)
+SELECT any_value(page_id) AS page_id, any_value(host) AS host, any_value(path) AS path,
+  arg_max(rule, length(rule)) AS rule, coalesce(arg_max(verdict, length(rule)), 'allow') AS verdict
+FROM addresses LEFT JOIN rules
+  ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, substr(rule, instr(rule, '/')))
+GROUP BY n
+"""
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every web page by its address."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge(read(spark, source_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def rearranged_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training; return digests of the results and of what they restore to."""
+    arranged = fill_in_middle.transform(read(spark, source_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
