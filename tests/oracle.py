@@ -25,6 +25,9 @@ TABLES = [
     "events",
     "nation",
     "region",
+    "documents",
+    "pages",
+    "embeddings",
 ]
 
 
