@@ -22,9 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.operators import catalog
-from tablekit.plans import approx_reports, catalog_reports, trip_jobs, trip_reports
+from tablekit.plans import approx_reports, catalog_reports, trip_analysis, trip_jobs, trip_reports, user_events
 from tablekit.plans.sql_commands import present_tables, register_folder, sql_command
-from tablekit.sources.listing import read_listing
+from tablekit.sources.listing import CATALOGS, COLUMNS, SCHEMAS, TABLES, read_listing
 from tablekit.sources.session_catalog import listing_from_session
 from tablekit.streaming.incremental import incremental_yearly_refresh
 
@@ -49,6 +49,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vendor_hourly_profile": trip_reports.vendor_hourly_profile,
     "held_record_lateness": trip_reports.held_record_lateness,
     "yearly_zip_flows": trip_reports.yearly_zip_flows,
+    "trip_totals_by_level": trip_reports.trip_totals_by_level,
+    "trips_lost_in_gaps": trip_analysis.trips_lost_in_gaps,
+    "fare_percentiles": trip_analysis.fare_percentiles,
+    "load_reconciliation": trip_jobs.load_reconciliation,
+    "user_sessions": user_events.user_sessions,
+    "event_funnel": user_events.event_funnel,
     "approx_distinct_zips_by_vendor": approx_reports.approx_distinct_zips_by_vendor,
     "approx_unique_trips_by_year": approx_reports.approx_unique_trips_by_year,
     "approx_zip_ranking": approx_reports.approx_zip_ranking,
@@ -109,8 +115,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _listing(spark: SparkSession, folder: str | None):
-    return read_listing(spark, folder) if folder else listing_from_session(spark)
+def _listing(spark: SparkSession, folder: str | None, depth: str, *names: str):
+    """The export in ``folder``, or as much of the live catalog as the question needs."""
+    if folder:
+        return read_listing(spark, folder)
+    catalog_name, *below = names or [None]
+    return listing_from_session(spark, catalog_name and [catalog_name], *below, depth=depth)
+
+
+def _name_parts(name: str) -> list[str]:
+    """Catalog, schema and table; nothing if dots within a part leave them open."""
+    parts = name.split(".")
+    return parts if len(parts) == 3 else []
 
 
 def _show(rows) -> None:
@@ -129,15 +145,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             spark.catalog.setCurrentDatabase(register_folder(spark, args.data, present_tables(spark, args.data)))
         sql_command(spark, args.statement)
     elif args.command == "catalogs":
-        _show(catalog.list_catalogs(_listing(spark, args.listing), limit))
+        _show(catalog.list_catalogs(_listing(spark, args.listing, CATALOGS), limit))
     elif args.command == "schemas":
-        rows = catalog.list_schemas(_listing(spark, args.listing), args.catalog, limit)
+        rows = catalog.list_schemas(_listing(spark, args.listing, SCHEMAS, args.catalog), args.catalog, limit)
         _show(rows)
     elif args.command == "tables":
-        rows = catalog.list_tables(_listing(spark, args.listing), args.catalog, args.schema, limit)
-        _show(rows)
+        listing = _listing(spark, args.listing, TABLES, args.catalog, args.schema)
+        _show(catalog.list_tables(listing, args.catalog, args.schema, limit))
     elif args.command == "describe":
-        for described in catalog.describe_table(_listing(spark, args.listing), args.name).toLocalIterator():
+        listing = _listing(spark, args.listing, COLUMNS, *_name_parts(args.name))
+        for described in catalog.describe_table(listing, args.name).toLocalIterator():
             print(f"{described['name']}  {described['table_type']}  {described['comment']}")
             for column in described["columns"]:
                 print(f"  {column['name']:30s} {column['type']}  {column['comment']}")

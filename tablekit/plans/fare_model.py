@@ -8,7 +8,6 @@ prediction and the table that scoring joins has a fixed size.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from tablekit.sources.trips import read_trips
 PICKUP = "tpep_pickup_datetime"
 _MISSING, _NOT_POSITIVE, _FAR = -2, -1, 200  # classes of distance beside the half miles below 100
 
-log = logging.getLogger(__name__)
-
 
 def _distance_class() -> Column:
     distance = F.col("trip_distance")
@@ -68,8 +65,8 @@ def fare_prediction(
 ) -> DataFrame:
     """Predicted fares of the trips from ``split`` on, learnt from those before.
 
-    The model is stored in the session's shared folder, and the log names the folder and
-    the mean absolute error on the later trips.
+    The model is stored in the session's shared folder.  The folder and the mean absolute
+    error on the later trips are printed.
     """
     trips = read_trips(spark, source_dir).select("trip_id", PICKUP, "trip_distance", "fare_amount")
     border = F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -78,5 +75,5 @@ def fare_prediction(
 
     model = spark.read.schema("distance_class long, predicted_fare double").parquet(folder)
     scored = predict_fares(trips.filter(F.col(PICKUP) >= border).distinct(), model)
-    log.info("fare model %s: mean absolute error %s", folder, mean_absolute_error(scored))
+    print(f"fare model {folder}: mean absolute error {mean_absolute_error(scored)}")
     return scored.select("trip_id", "fare_amount", "predicted_fare")

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit import workspace
 from tablekit.functions.columns import MICROS_PER_SECOND, epoch_ntz, micros_between
 from tablekit.sources.trips import read_trips
 
@@ -65,6 +66,41 @@ def arrival_gaps(
     )
 
 
+TRIPS_LOST_IN_GAPS_SQL = """
+WITH gaps AS (SELECT * FROM (
+       SELECT vendor_id, ingested_at AS gap_start,
+              lead(ingested_at) OVER (PARTITION BY vendor_id ORDER BY ingested_at) AS gap_end
+       FROM trips) t WHERE epoch_us(gap_end) - epoch_us(gap_start) > 86400000000)
+SELECT DISTINCT t.trip_id, t.vendor_id, t.tpep_pickup_datetime, t.ingested_at, gap_start, gap_end
+FROM trips t JOIN gaps g ON t.vendor_id IS NOT DISTINCT FROM g.vendor_id
+  AND tpep_pickup_datetime > gap_start AND tpep_pickup_datetime < gap_end AND ingested_at >= gap_end
+"""
+
+
+def trips_lost_in_gaps(
+    spark: SparkSession, source_dir: str, min_gap: dt.timedelta = dt.timedelta(days=1)
+) -> DataFrame:
+    """Trips picked up while no record of their vendor arrived, and delivered afterwards.
+
+    A gap is entered in every stretch of length ``min_gap`` that it touches, so a pickup is
+    compared only with the gaps of its own stretch, two at most.
+    """
+    gaps = arrival_gaps(spark, source_dir, min_gap).select(
+        F.col("vendor_id").alias("gap_vendor"),
+        "gap_start",
+        "gap_end",
+        F.explode(F.sequence(_stretch("gap_start", min_gap), _stretch("gap_end", min_gap))).alias("gap_stretch"),
+    )
+    trips = read_trips(spark, source_dir).filter(F.col("ingested_at") > F.col(PICKUP))
+    inside = (F.col(PICKUP) > F.col("gap_start")) & (F.col(PICKUP) < F.col("gap_end"))
+    same = F.col("vendor_id").eqNullSafe(F.col("gap_vendor")) & (_stretch(PICKUP, min_gap) == F.col("gap_stretch"))
+    return (
+        trips.join(gaps, same & inside & (F.col("ingested_at") >= F.col("gap_end")))
+        .select("trip_id", "vendor_id", PICKUP, "ingested_at", "gap_start", "gap_end")
+        .distinct()
+    )
+
+
 PEAK_TRIPS_UNDER_WAY_SQL = """
 WITH t AS (SELECT DISTINCT trip_id, vendor_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d
            FROM trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
@@ -234,3 +270,32 @@ def fare_outliers(spark: SparkSession, source_dir: str, min_trips: int = 10, fac
         .filter(deviation > factor * F.col("usual_deviation"))
         .select("trip_id", *route, "fare_amount", "usual_fare", "usual_deviation")
     )
+
+
+FARE_PERCENTILES_SQL = """
+SELECT trip_id, fare_amount, rank() OVER (ORDER BY fare_amount) AS fare_rank,
+       100 * cume_dist() OVER (ORDER BY fare_amount) AS percentile
+FROM (SELECT DISTINCT trip_id, fare_amount FROM trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)) t
+"""
+
+
+def fare_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each trip's exact rank by fare over the whole feed, and the share of fares up to its own.
+
+    Only the distinct fares are put in order.  They are dealt into ranges; each is counted
+    through on its own and begins with the total of the ranges below.
+    """
+    workspace.ensure_checkpoint_dir(spark)
+    known = read_trips(spark, source_dir).filter("fare_amount IS NOT NULL AND NOT isnan(fare_amount)")
+    trips = known.select("trip_id", "fare_amount").distinct().checkpoint()
+    fares = trips.groupBy(F.col("fare_amount").alias("fare")).agg(F.count(F.lit(1)).alias("n"))
+    ranges = fares.repartitionByRange("fare").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    totals = ranges.groupBy("range").agg(F.sum("n").alias("total"))
+    below = F.sum("total").over(Window.orderBy("range")) - F.col("total")  # one row per range
+    begins = totals.select("range", below.alias("below"), F.sum("total").over(Window.partitionBy()).alias("trips"))
+    up_to = F.sum("n").over(Window.partitionBy("range").orderBy("fare")) + F.col("below")
+    ranked = ranges.join(F.broadcast(begins), "range").select(
+        "fare", (up_to - F.col("n") + 1).alias("fare_rank"), (100 * up_to / F.col("trips")).alias("percentile")
+    )
+    return trips.join(ranked, F.col("fare_amount") == F.col("fare")).select("trip_id", "fare_amount", "fare_rank", "percentile")

@@ -261,6 +261,48 @@ def trips_clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.table(report.clean_table)
 
 
+# -------------------------------------------------------- reconciliation
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH loaded AS (
+  SELECT * FROM ({TRIPS_CLEAN_LOAD_SQL}) c
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT * FROM trips) t
+  WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime < tpep_pickup_datetime OR trip_distance < 0)
+SELECT {", ".join(TRIP_COLUMNS)}, sum(feed) AS n_feed, sum(1 - feed) AS n_loaded
+FROM (SELECT *, 1 AS feed FROM trips UNION ALL SELECT *, 0 FROM loaded) u
+GROUP BY ALL HAVING n_feed <> n_loaded
+"""
+
+
+def unequal_counts(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Records that two sets of rows hold a different number of times, with both numbers.
+
+    Rows are the same if all columns are equal, NULLs included.  Both sides are counted in
+    one aggregation, so copies collapse before the shuffle and nothing is joined.
+    """
+    def counted(rows: DataFrame, in_feed: int) -> DataFrame:
+        return rows.select(*feed.columns, F.lit(in_feed).alias("n_feed"), F.lit(1 - in_feed).alias("n_loaded"))
+
+    both = counted(feed, 1).unionAll(counted(loaded, 0)).groupBy(*feed.columns)
+    return both.agg(F.sum("n_feed").alias("n_feed"), F.sum("n_loaded").alias("n_loaded")).filter("n_feed <> n_loaded")
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feed into a clean and a quarantine table; report every record that differs from it.
+
+    Repeated deliveries appear as records that the feed holds more often, and a flag that
+    the load rewrote as two records, one as delivered and one as stored.
+    """
+    names = [_result_table(spark, name) for name in ("trips_reconciled_clean", "trips_reconciled_quarantine")]
+    report = clean_load(spark, read_trips(spark, source_dir, declared=False), *names)
+    loaded = [spark.read.table(name).select(*TRIP_COLUMNS) for name in (report.clean_table, report.quarantine_table)]
+    workspace.ensure_checkpoint_dir(spark)
+    differing = unequal_counts(read_trips(spark, source_dir), loaded[0].unionAll(loaded[1])).checkpoint()
+    print(f"records that differ: {differing.count()}")
+    return differing
+
+
 # -------------------------------------------------------- quality profile
 
 # Per-row checks of the quality profile, as SQL predicates over one trip row.

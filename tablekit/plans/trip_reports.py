@@ -363,3 +363,30 @@ def yearly_zip_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(
         trips, ["trip_year", "pickup_zip", "dropoff_zip"], "trip_distance", "trips", "avg_distance"
     )
+
+
+TRIP_TOTALS_BY_LEVEL_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+                  CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month, vendor_id, fare_amount FROM trips)
+SELECT 0 AS level, NULL::INTEGER AS trip_year, NULL::INTEGER AS trip_month, NULL::BIGINT AS vendor_id,
+       count(*) AS trips, sum(fare_amount) AS fares FROM t
+UNION ALL SELECT 1, trip_year, NULL, NULL, count(*), sum(fare_amount) FROM t GROUP BY trip_year
+UNION ALL SELECT 2, trip_year, trip_month, NULL, count(*), sum(fare_amount) FROM t GROUP BY trip_year, trip_month
+UNION ALL SELECT 3, trip_year, trip_month, vendor_id, count(*), sum(fare_amount) FROM t GROUP BY trip_year, trip_month, vendor_id
+"""
+
+
+def trip_totals_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and fares in total, per pickup year, per month, and per month and vendor.
+
+    The finest groups are summed first, and the subtotals are made of those few rows.
+    ``level`` counts the columns that a row is grouped by, which tells the subtotal over all
+    vendors from the trips without one.
+    """
+    keys = ["trip_year", "trip_month", "vendor_id"]
+    year, month = calendar_year(PICKUP).alias("trip_year"), calendar_month(PICKUP).alias("trip_month")
+    trips = read_trips(spark, source_dir).select("trip_id", year, month, "vendor_id", "fare_amount").distinct()
+    finest = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fares"))
+    level = F.lit(len(keys)) - F.bit_count(F.grouping_id())
+    totals = finest.rollup(*keys).agg(level.cast("int").alias("level"), F.sum("trips").alias("trips"), F.sum("fares").alias("fares"))
+    return totals.select("level", *keys, "trips", "fares")

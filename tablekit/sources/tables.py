@@ -63,18 +63,21 @@ def register_parquet(
 ) -> str:
     """Register ``<source_dir>/<name>.parquet`` files as external tables without copying.
 
-    Returns the schema that holds them; tables are then read as ``schema.name``.
+    Returns the schema that holds them; tables are then read as ``schema.name``.  A table
+    registered earlier is defined anew if its files have other columns by now.
     """
     schema = schema or source_schema_name(source_dir)
     create_schema(spark, schema)
     for name in names:
-        location = parquet_path(source_dir, name).replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote(schema)}.{quote(name)} "
-            f"USING parquet LOCATION '{location}'"
-        )
-        # The session keeps a table's file list; files may have landed since its first use.
-        spark.catalog.refreshTable(f"{quote(schema)}.{quote(name)}")
+        table, path = f"{quote(schema)}.{quote(name)}", parquet_path(source_dir, name)
+        if spark.catalog.tableExists(table):
+            if spark.read.table(table).schema == spark.read.parquet(path).schema:
+                # The session keeps a table's file list; files may have landed since its first use.
+                spark.catalog.refreshTable(table)
+                continue
+            spark.sql(f"DROP TABLE {table}")  # an external table's files stay
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
     return schema
 
 

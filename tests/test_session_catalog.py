@@ -7,7 +7,11 @@ import os
 import pytest
 
 from tablekit.operators import catalog
-from tablekit.sources.session_catalog import listing_from_session
+from tablekit.plans.catalog_export import described_columns, export_session_catalog
+from tablekit.sources import session_catalog
+from tablekit.sources.listing import CATALOGS, TABLES
+from tablekit.sources.session_catalog import catalog_rows, listing_from_session
+from tablekit.sources.tables import results_schema
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +83,47 @@ def test_questions_run_on_live_catalog(live):
     census = {r.type_family: r.n_columns for r in catalog.column_type_census(live).collect()}
     assert census["decimal"] >= 1 and census["map"] >= 1
     assert catalog.column_search(live, "AMOUNT").count() >= 1
+
+
+def test_questions_look_at_no_more_than_they_need(spark, live, monkeypatch):
+    asked = []
+    describe = session_catalog._table
+    monkeypatch.setattr(session_catalog, "_table", lambda *args: asked.append(args[1:]) or describe(*args))
+    assert "spark_catalog" in {row[0] for _, row in catalog_rows(spark, depth=CATALOGS)}
+    assert asked == []
+    found = listing_from_session(spark, ["spark_catalog"], "catalog_demo", depth=TABLES)
+    assert catalog.list_tables(found, "spark_catalog", "catalog_demo").count() == 3
+    assert len(asked) == 3 and not any(with_columns for _, with_columns in asked)
+    assert list(catalog_rows(spark, ["no_such_catalog"])) == []
+
+
+def test_tables_dropped_meanwhile_are_left_out(spark, live, monkeypatch):
+    describe = session_catalog._table
+    spark.sql("CREATE SCHEMA IF NOT EXISTS catalog_moving")
+    for name in ("stays", "goes"):
+        spark.sql(f"CREATE TABLE catalog_moving.{name} (x INT) USING parquet")
+
+    def drop_first(spark, qualified, with_columns):
+        if "goes" in qualified:
+            spark.sql(f"DROP TABLE {qualified}")
+        return describe(spark, qualified, with_columns)
+
+    monkeypatch.setattr(session_catalog, "_table", drop_first)
+    found = listing_from_session(spark, ["spark_catalog"], "catalog_moving")
+    assert [r.table_name for r in found.raw_tables.collect()] == ["stays"]
+
+
+def test_export_stores_every_column_with_the_comment_of_its_schema(spark, live):
+    schema = results_schema(spark)
+    for batch_rows in (5, 100_000):  # also as a second export, which replaces the first
+        listing = export_session_catalog(spark, schema, batch_rows=batch_rows)
+    stored = spark.sql(f"SELECT count(*) FROM {schema}.meta_tables WHERE schema_name = 'catalog_wide'").first()[0]
+    assert stored == 51
+    rows = described_columns(listing).filter("schema_name = 'catalog_demo' AND table_name = 'managed_kinds'").orderBy("ordinal_position")
+    assert [tuple(r)[2:] for r in rows.collect()] == [
+        ("fixture schema", "managed_kinds", 0, "id", "bigint", "row id"),
+        ("fixture schema", "managed_kinds", 1, "amount", "decimal(9,2)", ""),
+        ("fixture schema", "managed_kinds", 2, "tags", "array<string>", ""),
+        ("fixture schema", "managed_kinds", 3, "counts", "map<string,int>", ""),
+        ("fixture schema", "managed_kinds", 4, "point", "struct<x:double,y:double>", ""),
+    ]

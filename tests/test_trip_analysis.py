@@ -15,6 +15,8 @@ CASES = [
     ("peak_trips_under_way", ta.peak_trips_under_way, ta.PEAK_TRIPS_UNDER_WAY_SQL),
     ("next_pickup_wait", ta.next_pickup_wait, ta.NEXT_PICKUP_WAIT_SQL),
     ("fare_outliers", ta.fare_outliers, ta.FARE_OUTLIERS_SQL),
+    ("trips_lost_in_gaps", ta.trips_lost_in_gaps, ta.TRIPS_LOST_IN_GAPS_SQL),
+    ("fare_percentiles", ta.fare_percentiles, ta.FARE_PERCENTILES_SQL),
 ]
 
 
@@ -70,3 +72,19 @@ def test_route_with_one_usual_fare_reports_every_other(spark, tmp_path):
     trips += [{"pickup_zip": 2, "dropoff_zip": 1, "fare_amount": f} for f in [8.0] * 8 + [80.0]]  # too few
     found = ta.fare_outliers(spark, feed(spark, tmp_path, trips)).collect()
     assert [tuple(r) for r in found] == [(9, 1, 2, 8.5, 8.0, 0.0)]
+
+
+def test_trips_of_a_gap_are_those_of_its_vendor_that_came_later(spark, tmp_path):
+    arrivals = [(at(1), None), (at(4), at(2)), (at(4), at(4)), (at(4, 1), at(3, 23)), (at(4, 2), at(1)), (at(9), at(5)), (at(9), None)]
+    trips = [{"vendor_id": None, "ingested_at": t, ta.PICKUP: p} for t, p in arrivals]
+    trips += [{"vendor_id": 1, "ingested_at": t, ta.PICKUP: at(2)} for t in (at(1), at(2), at(3), at(4))]
+    found = ta.trips_lost_in_gaps(spark, feed(spark, tmp_path, [*trips, trips[1] | {"trip_id": 1}])).collect()
+    assert {(r.trip_id, r.gap_start, r.gap_end) for r in found} == {(1, at(1), at(4)), (3, at(1), at(4)), (5, at(4, 2), at(9))}
+    assert len(found) == 3
+
+
+def test_equal_fares_share_a_rank(spark, tmp_path):
+    fares = [7.0, 7.0, -3.0, 7.0, 0.0, -0.0, float("inf"), float("nan"), None]
+    source = feed(spark, tmp_path, [{"fare_amount": f} for f in fares] + [{"trip_id": 2, "fare_amount": -3.0}])
+    found = {r.trip_id: (r.fare_rank, round(r.percentile, 6)) for r in ta.fare_percentiles(spark, source).collect()}
+    assert found == {2: (1, 14.285714), 4: (2, 42.857143), 5: (2, 42.857143), 0: (4, 85.714286), 1: (4, 85.714286), 3: (4, 85.714286), 6: (7, 100.0)}

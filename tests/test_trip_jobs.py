@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.plans import standins, trip_jobs
+from tablekit.sources.tables import register_parquet
 from tablekit.sources.trips import SchemaMismatch, TRIPS_SCHEMA
 from tests.oracle import assert_same
 
@@ -118,3 +119,31 @@ def test_yearly_etl_counts_files_that_landed_since(spark, sf001, tmp_path):
     for part in (tmp_path / "more").glob("part-*"):
         shutil.copy(part, tmp_path / "trips.parquet")
     assert total() == 150
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_reconciliation_matches_sql(spark, request, folder, capsys):
+    source = request.getfixturevalue(folder)
+    differing = trip_jobs.load_reconciliation(spark, source)
+    assert_same(differing, source, trip_jobs.LOAD_RECONCILIATION_SQL)
+    assert f"records that differ: {differing.count()}" in capsys.readouterr().out
+
+
+def test_lost_repeated_and_altered_records_are_told_apart(spark):
+    feed = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c"), (4, "d"), (None, None)], "id long, flag string")
+    loaded = spark.createDataFrame([("a", 1), (None, 2), ("C", 3), ("d", 4), ("d", 4), (None, None)], "flag string, id long")
+    found = {tuple(r) for r in trip_jobs.unequal_counts(feed, loaded).collect()}
+    assert found == {(2, None, 2, 1), (3, "c", 1, 0), (3, "C", 0, 1), (4, "d", 1, 2)}
+
+
+def test_registered_table_follows_its_files(spark, tmp_path):
+    """New rows and new columns of the files are seen under the name registered before."""
+    folder, extra = tmp_path / "data", tmp_path / "more"
+    spark.range(3).write.parquet(str(folder / "trips.parquet"))
+    name = f"{register_parquet(spark, str(folder), ['trips'])}.trips"
+    assert spark.read.table(name).columns == ["id"]
+    spark.range(5).selectExpr("id", "id AS fare").write.parquet(str(extra))
+    shutil.move(folder / "trips.parquet", tmp_path / "before")
+    shutil.copytree(extra, folder / "trips.parquet")
+    register_parquet(spark, str(folder), ["trips"])
+    assert spark.read.table(name).columns == ["id", "fare"] and spark.read.table(name).count() == 5

@@ -21,6 +21,7 @@ CASES = [
     ("vendor_hourly_profile", trip_reports.vendor_hourly_profile, trip_reports.VENDOR_HOURLY_PROFILE_SQL, ORDERED),
     ("yearly_zip_flows", trip_reports.yearly_zip_flows, trip_reports.YEARLY_ZIP_FLOWS_SQL, False),
     ("held_record_lateness", trip_reports.held_record_lateness, trip_reports.HELD_RECORD_LATENESS_SQL, False),
+    ("trip_totals_by_level", trip_reports.trip_totals_by_level, trip_reports.TRIP_TOTALS_BY_LEVEL_SQL, False),
     ("trips_quality_report", trip_jobs.trips_quality_report, trip_jobs.TRIPS_QUALITY_REPORT_SQL, False),
     ("trips_schema_drift", trip_jobs.trips_schema_drift, trip_jobs.TRIPS_SCHEMA_DRIFT_SQL, False),
 ]
