@@ -25,6 +25,18 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, source_dir, name)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Like a checkpoint this cuts the lineage, but it also lets Spark know the table's real
+    size.  A checkpoint keeps the size estimated for its plan, and in a loop of joins these
+    estimates grow until computing them takes most of the time and of the driver's memory.
+    """
+    folder = workspace.fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order, as an array; none for NULL."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")

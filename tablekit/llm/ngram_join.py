@@ -1,16 +1,19 @@
 """Find documents whose sets of word n-grams overlap, with a prefix-tree join.
 
 N-grams have one global order, frequent ones last.  Two sets with a Jaccard similarity
-of 3/4 or more share an n-gram among the first quarter of each.  So only documents
-that share one of those are compared, and a passage found in many documents brings none
-together.  In a large group, the document that shares most with others leads, and the others are
-compared with it.  After that, only pairs that are still in different components, and
-share enough of their first quarters to link, are compared.  So no link is missed, while
-a group of thousands of near copies costs one comparison each instead of one for every pair.
-
-A comparison stores the sets that go with one leader in a prefix tree.  Its walk counts
-the overlap of a shared beginning once for all sets below, and leaves out a branch as soon
-as what remains can't reach the needed overlap.  Equal sets count as one throughout.
+of 3/4 or more share an n-gram among the first quarter of each, so only documents that
+share one of those are compared.  A passage found in many documents brings none together.
+
+Where few documents share an n-gram, they form pairs, and a pair is compared only if the
+first quarters have enough in common.  Where many do, all are first compared with one leader,
+which unites a group of near copies at the cost of one comparison each.  The documents that
+are still apart from the largest component are then compared with all others there, in
+blocks.
+
+Every comparison stores sets in a prefix tree.  A walk counts the overlap of a shared
+beginning once for all sets below, and leaves out a branch as soon as what remains can't
+reach the needed overlap, or when all its sets are in the same component already.  Tasks
+return the links they find and never pairs.  Equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -20,16 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit import workspace
-from tablekit.llm.corpus import hashed_words, slices
+from tablekit.llm.corpus import hashed_words, slices, stored
 
 N = 5
 # N-grams that make up this share of all count as frequent, so there are at most as many as its inverse.
 _FREQUENT = 1e-6
-_LARGE = 50  # documents with an n-gram in common, from which they are first compared with one leader
+_LARGE = 50  # documents with an n-gram in common; more than these are first compared with one leader
+_BLOCK = 500  # sets that are compared with others in one tree, about
 _TOP = np.int64(1 << 62)
 
 
@@ -88,40 +91,77 @@ def _in_order(grams: np.ndarray, frequent: np.ndarray, by_gram: np.ndarray) -> n
     return np.where(frequent[by_gram][at] == grams, _TOP + by_gram[at], grams)
 
 
-def overlapping(probe: np.ndarray, sets: list[np.ndarray]) -> list[int]:
-    """Indices of the ascending ``sets`` with a Jaccard similarity of 3/4 or more to ``probe``."""
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
-    rows = [sets[i] for i in order]
-    found, branches = [], [(0, len(rows), 0, 0)] if rows else []
-    while branches:
-        low, high, depth, shared = branches.pop()
-        first, last = rows[low], rows[high - 1]
-        size = min(len(first), len(last))
-        differ = np.flatnonzero(first[depth:size] != last[depth:size])
-        end = depth + int(differ[0]) if len(differ) else size
-        run = first[depth:end]  # what all sets of this branch go on with
-        at = np.searchsorted(probe, run)
-        shared += int(np.count_nonzero(probe[np.minimum(at, len(probe) - 1)] == run))
-        passed = int(np.searchsorted(probe, run[-1], "right")) if len(run) else 0
-        sizes = [len(rows[i]) for i in range(low, high)] if high - low > 1 else [len(first)]
-        if 7 * (shared + min(len(probe) - passed, max(sizes) - end)) < 3 * (len(probe) + min(sizes)):
-            continue
-        while low < high and len(rows[low]) == end:
-            if 7 * shared >= 3 * (len(probe) + end):
-                found.append(order[low])
-            low += 1
-        while low < high:
-            start, step = low, rows[low][end]
-            while low < high and rows[low][end] == step:
-                low += 1
-            branches.append((start, low, end, shared))
-    return found
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (gram, id), keep one of equal rows, and only grams with several ids."""
-    gram, ident, joined = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-    last = False
+class Tree:
+    """A prefix tree of ascending sets.
+
+    A node is a range of the sorted sets that go on with the same run of numbers.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes()), np.int64)
+        self.rows = [sets[i] for i in self.order]
+        self.top = [self._node(0, len(sets), 0)] if sets else []
+
+    def _node(self, low: int, high: int, start: int) -> tuple:
+        """(low, high, start, [end, ends, least, most, below]).
+
+        The node has the sets from low to high.  Its run goes from start to end; the sets
+        before ``ends`` are no longer than that.  least and most are lengths of whole sets.
+        """
+        rows = self.rows
+        root = here = (low, high, start, [])
+        waiting = [here]
+        while waiting:
+            here = waiting.pop()
+            low, high, start, filled = here
+            first, last = rows[low], rows[high - 1]
+            size = min(len(first), len(last))
+            differ = np.flatnonzero(first[start:size] != last[start:size]) if high - low > 1 else ()
+            end = start + int(differ[0]) if len(differ) else size
+            lengths = [len(row) for row in rows[low:high]]
+            below = []
+            at = low
+            while at < high and len(rows[at]) == end:
+                at += 1
+            ends = at  # the sets before it end with this run
+            while at < high:
+                begin, step = at, rows[at][end]
+                while at < high and rows[at][end] == step:
+                    at += 1
+                below.append((begin, at, end, []))
+            waiting += below
+            filled += [end, ends, min(lengths), max(lengths), below]
+        return root
+
+    def search(self, probe: np.ndarray, wanted: np.ndarray | None = None) -> list[int]:
+        """Indices of the sets with a Jaccard similarity of 3/4 or more to ``probe``, of those ``wanted``."""
+        n = len(self.rows)
+        wanted = np.ones(n, bool) if wanted is None else wanted[self.order]
+        before = np.append(0, np.cumsum(wanted)).tolist()
+        found, branches, size = [], [(node, 0, 0) for node in self.top], len(probe)
+        while branches:
+            (low, high, start, (end, ends, least, most, below)), shared, passed = branches.pop()
+            if before[low] == before[high]:
+                continue
+            if end > start:  # what all sets of this branch go on with
+                run = self.rows[low][start:end]
+                at = np.searchsorted(probe[passed:], run) + passed
+                shared += int(np.count_nonzero(probe[np.minimum(at, size - 1)] == run))
+                passed = int(at[-1])
+            if 7 * (shared + min(size - passed, most - end)) < 3 * (size + least):
+                continue
+            if 7 * shared >= 3 * (size + end):
+                found += [int(self.order[i]) for i in range(low, ends) if before[i] < before[i + 1]]
+            branches += [(node, shared, passed) for node in below]
+        return found
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by (gram, id): pairs (a, b) that share a gram, or where many do, (a, none) for each.
+
+    Grams with one id are left out, and repeated rows count once.
+    """
+    gram, ident, large, last = np.zeros(0, np.int64), np.zeros(0, np.int64), None, False
     while not last:
         batch = next(batches, None)
         last = batch is None
@@ -132,30 +172,71 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         new = np.append(True, (gram[1:] != gram[:-1]) | (ident[1:] != ident[:-1]))
         gram, ident = gram[new], ident[new]
-        same = gram[1:] == gram[:-1]
-        grouped = np.append(joined, same) | np.append(same, False)
-        done = len(gram) if last else len(gram) - 1  # the last row's group may go on
-        joined = bool(same[-1]) if len(same) else joined
-        yield pa.record_batch([pa.array(x[:done][grouped[:done]]) for x in (gram, ident)], ["gram", "id"])
-        gram, ident = gram[done:], ident[done:]
+        starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        sizes = np.diff(np.append(starts, len(gram)))
+        whole = len(starts) if last else len(starts) - 1  # the last gram may go on
+        many = (sizes > _LARGE) | (gram[starts] == large)
+        single = np.repeat(many, sizes)
+        single[-1] &= last  # its next row may repeat it
+        out = [(gram[single], ident[single], np.full(np.count_nonzero(single), -1))]
+        few = starts[:whole][~many[:whole]]
+        n = sizes[:whole][~many[:whole]]
+        for size in np.unique(n[n > 1]):
+            i, j = np.triu_indices(size, 1)
+            rows = few[n == size][:, None]
+            out.append((np.repeat(gram[rows[:, 0]], len(i)), ident[rows + i].ravel(), ident[rows + j].ravel()))
+        columns = [np.concatenate(c) for c in zip(*out)]
+        yield pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=np.arange(len(columns[2])) < len(out[0][0]))], ["gram", "a", "b"])
+        large = gram[-1] if many[-1] else None
+        keep = len(gram) - 1 if many[-1] else starts[-1]
+        gram, ident = gram[keep:], ident[keep:]
 
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of all ids in ``links`` (a, b): the smallest id that can be reached."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")), "components")
     while True:
         near = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near"))
         nearest = labels.join(near, F.col("id") == F.col("a")).select("id", F.least("component", "near").alias("component"), (F.col("near") < F.col("component")).alias("moved"))
         # Follow the label's own label, which halves the remaining way.
         heads = nearest.select(F.col("id").alias("_head"), F.col("component").alias("_next"))
         step = nearest.join(heads, F.col("component") == F.col("_head"), "left")
-        step = step.select("id", F.least("component", F.coalesce("_next", "component")).alias("component"), "moved").checkpoint()
+        step = stored(step.select("id", F.least("component", F.coalesce("_next", "component")).alias("component"), "moved"), "components")
         labels = step.drop("moved")
         if step.filter("moved").isEmpty():
             return labels
 
 
+def _blocks(crowd: DataFrame) -> DataFrame:
+    """Deal the members (gram, id, component) of large groups into pieces of work (i, j).
+
+    Those outside a group's largest component, the rest, are compared with all others.  The
+    rest has the first blocks, the largest component those after.  Piece (i, j) compares
+    block i of the rest, whose rows are marked ``probe``, with block j.
+    """
+    counts = crowd.groupBy("gram", "component").count()
+    main = counts.groupBy("gram").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
+    main = main.filter("size > main.count").select(
+        "gram",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("size") - F.col("main.count")) / _BLOCK).alias("rests"),
+        F.ceil(F.col("main.count") / _BLOCK).alias("mains"),
+    )
+    # The last large group that a member was in: two that were there together have met.
+    before = F.lag("gram").over(Window.partitionBy("id").orderBy("gram"))
+    members = crowd.withColumn("before", before).join(main, "gram")
+    is_rest = F.col("component") != F.col("main")
+    block = F.when(is_rest, F.pmod(F.xxhash64("id"), "rests")).otherwise(F.col("rests") + F.pmod(F.xxhash64("id"), "mains"))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rests") + F.col("mains") - 1), lambda k: F.struct(
+        F.when(k < F.col("block"), k).otherwise(F.col("block")).alias("i"),
+        F.when(k < F.col("block"), F.col("block")).otherwise(k).alias("j"),
+        (k >= F.col("block")).alias("probe"),
+    ))
+    work = members.withColumn("block", block).withColumn("piece", F.explode(F.filter(every, lambda p: p["i"] < F.col("rests"))))
+    return work.select("gram", "piece.*", "id", "component", "before")
+
+
 def link(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_shingles and component_id of each of ``docs`` (doc_id, text).
 
@@ -195,7 +276,7 @@ def link(docs: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(np.concatenate(first)), pa.array(ids)], ["gram", "id"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows sorted by leader and block, the leader's own row first in each."""
+        """Links among rows sorted by leader and block, the leader's own row first in each."""
         leader, probe = None, None
         for batch in batches:
             for part in slices(batch, "text"):
@@ -205,62 +286,64 @@ def link(docs: DataFrame) -> DataFrame:
                 for start, end in zip(starts, [*starts[1:], len(a)]):
                     if a[start] == b[start]:
                         leader, probe, start = a[start], rows[start], start + 1
-                    assert leader == a[start - 1 if start == end else start]
-                    hits = overlapping(probe, rows[start:end])
+                    hits = Tree(rows[start:end]).search(probe)
                     yield pa.record_batch([pa.array([leader] * len(hits), pa.int64()), pa.array([b[start + h] for h in hits], pa.int64())], ["a", "b"])
 
-    known = docs.mapInArrow(sized, "doc_id long, n_shingles long, id long").checkpoint()
+    def united(piece: pa.Table) -> pa.Table:
+        """Links between components among the rows of one piece of work of a large group."""
+        piece = piece.combine_chunks()
+        ids, component, probes = (piece.column(c).to_numpy() for c in ("id", "component", "probe"))
+        before = piece.column("before").fill_null(-1).to_numpy()
+        same_block = piece.column("i")[0] == piece.column("j")[0]
+        rows = [grams for chunk in piece.column("text").chunks for grams in sets(chunk)]
+        tree, component, links = Tree(rows), component.copy(), []
+        for i in np.flatnonzero(probes):
+            wanted = (component != component[i]) & ((before != before[i]) | (before < 0))
+            wanted &= ids > ids[i] if same_block else ~probes
+            for other in tree.search(rows[i], wanted) if wanted.any() else []:
+                if component[other] != component[i]:
+                    links.append((ids[i], ids[other]))
+                    component[component == component[other]] = component[i]
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*links)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
+
+    known = stored(docs.mapInArrow(sized, "doc_id long, n_shingles long, id long"), "sizes")
     postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long").repartition("gram").sortWithinPartitions("gram", "id")
-    groups = postings.mapInArrow(_groups, "gram long, id long").checkpoint()
+    met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long"), "shared-ngrams")
+    crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"))
 
-    ids = groups.groupBy("id").agg(F.count("*").alias("common"))
+    # Pairs that share enough of their first quarters, and every member of a large group with its leader.
     sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = ids.join(sizes, "id").select("id", "doc_id", "n", (F.col("common") / F.col("n")).alias("share")).checkpoint()
-    folder = workspace.fresh_folder(docs.sparkSession, "texts-to-compare")
-    docs.join(members.select("doc_id", "id"), "doc_id").select("id", "text").write.parquet(folder, compression="zstd")
-    texts = docs.sparkSession.read.schema("id long, text string").parquet(folder)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Those of the distinct ``pairs`` (a, b) that link."""
-        size = members.select("id", "n")
-        pairs = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-        pairs = pairs.filter(4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb"))
-        # A leader's partners are compared in blocks of about 500, so a large group has many tasks.
-        blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("blocks"))
-        pairs = pairs.join(blocks, "a").select("a", "b", F.pmod(F.hash("b"), "blocks").alias("block"))
-        own = pairs.select("a", F.col("a").alias("b"), "block").distinct()
-        rows = pairs.union(own).join(texts, F.col("b") == F.col("id")).select("a", "block", "b", "text")
-        rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
-        return rows.mapInArrow(compared, "a long, b long").checkpoint()
-
-    # Large groups first: all compared with their leader, the one that shares most with others.
-    large = groups.groupBy("gram").agg(F.count("*").alias("_size")).filter(F.col("_size") > _LARGE)
-    crowd = groups.join(large, "gram").join(members.select("id", "share"), "id").select("gram", "id", "share").checkpoint()
-    leaders = crowd.groupBy("gram").agg(F.max(F.struct("share", "id"))["id"].alias("a"))
-    links = verified(crowd.join(leaders, "gram").filter("a != id").select("a", F.col("id").alias("b")).distinct().checkpoint())
-
-    # Then the pairs that are still apart and share enough of their first quarters to link.
-    placed = groups.join(components(links), "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"))
-    pairs = placed.toDF("gram", "a", "ca").join(placed.toDF("gram", "b", "cb"), "gram").filter("a < b and ca != cb")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
-    size = members.select("id", "n")
+    pairs = met.filter("b IS NOT NULL").groupBy("a", "b").agg(F.count("*").alias("common"))
+    size = sizes.select("id", "n")
     pairs = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
     beyond = F.floor((3 * F.greatest("na", "nb") + 3) / 4) - 1  # n-grams after the first quarter
-    pairs = pairs.filter(7 * (F.col("common") + beyond) >= 3 * (F.col("na") + F.col("nb"))).select("a", "b", "common").checkpoint()
-
-    # Each document with its closest partner, and what that leaves apart in full.
-    both = pairs.union(pairs.select("b", "a", "common"))
-    closest = both.groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
-    closest = closest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    links = links.union(verified(closest))
+    pairs = pairs.filter(7 * (F.col("common") + beyond) >= 3 * (F.col("na") + F.col("nb"))).filter(4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb"))
+    often = crowd.groupBy("id").agg(F.count("*").alias("common")).join(size, "id").select("id", (F.col("common") / F.col("n")).alias("share"))
+    leaders = crowd.join(often, "id").groupBy("gram").agg(F.max(F.struct("share", "id"))["id"].alias("a"))
+    led = crowd.join(leaders, "gram").filter("a != id").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"), (F.col("a") > F.col("id")).alias("turned"))
+    pairs = stored(pairs.select("a", "b", F.lit(False).alias("turned")).union(led).groupBy("a", "b").agg(F.max("turned").alias("turned")), "pairs")
+    pairs = pairs.select(F.when(F.col("turned"), F.col("b")).otherwise(F.col("a")).alias("a"), F.when(F.col("turned"), F.col("a")).otherwise(F.col("b")).alias("b"))
+
+    # The texts of the documents to compare, one for equal sets.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(docs.join(sizes.join(needed, "id").select("doc_id", "id"), "doc_id").dropDuplicates(["id"]).select("id", "text"), "texts-to-compare")
+
+    # One with many partners has them in blocks, so a large group has many tasks.
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    dealt = pairs.join(blocks, "a").select("a", "b", F.pmod(F.hash("b"), "blocks").alias("block"))
+    own = dealt.select("a", F.col("a").alias("b"), "block").distinct()
+    rows = dealt.union(own).join(texts, F.col("b") == F.col("id")).select("a", "block", "b", "text")
+    rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
+    links = stored(rows.mapInArrow(compared, "a long, b long"), "links")
+
+    # What is still apart in the large groups.
     labels = components(links)
-    for end in ("a", "b"):
-        pairs = pairs.join(labels.toDF(end, f"c{end}"), end, "left")
-    apart = pairs.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-    apart = apart.join(closest.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    labels = components(links.union(verified(apart)))
-    classes = known.groupBy("id").agg(F.min("doc_id").alias("own"), F.max("n_shingles").alias("n")).join(labels, "id", "left")
-    classes = classes.select("id", "own", "n", F.coalesce("component", "id").alias("component")).checkpoint()
-    smallest = classes.groupBy("component").agg(F.min("own").alias("smallest"))
+    crowd = crowd.join(labels, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"))
+    work = _blocks(stored(crowd, "large-groups")).join(texts, "id")
+    more = work.groupBy("gram", "i", "j").applyInArrow(united, "a long, b long")
+    labels = components(links.union(stored(more, "links")))
+
+    classes = sizes.join(labels, "id", "left").select("id", "doc_id", "n", F.coalesce("component", "id").alias("component"))
+    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     named = classes.join(smallest, "component").select("id", F.when(F.col("n") > 0, F.col("smallest")).alias("smallest"))
-    return known.select("doc_id", "n_shingles", "id").join(named, "id").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return known.join(named, "id").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
