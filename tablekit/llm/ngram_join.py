@@ -4,11 +4,11 @@ N-grams have one global order, frequent ones last.  Two sets with a Jaccard simi
 of 3/4 or more share an n-gram among the first quarter of each, so only documents that
 share one of those are compared.  A passage found in many documents brings none together.
 
-Where few documents share an n-gram, they form pairs, and a pair is compared only if the
-first quarters have enough in common.  Where many do, all are first compared with one leader,
-which unites a group of near copies at the cost of one comparison each.  The documents that
-are still apart from the largest component are then compared with all others there, in
-blocks.
+The first n-gram that two sets have in common tells how much they can share at most: what
+follows it in both.  Where few documents share an n-gram, those that can share enough form
+pairs.  Where many do, they are first compared with one leader, which unites a group of near
+copies at the cost of one comparison each.  The documents that are still apart from the
+largest component are then compared with all others there that they can link with, in blocks.
 
 Every comparison stores sets in a prefix tree.  A walk counts the overlap of a shared
 beginning once for all sets below, and leaves out a branch as soon as what remains can't
@@ -34,6 +34,7 @@ _FREQUENT = 1e-6
 _LARGE = 50  # documents with an n-gram in common; more than these are first compared with one leader
 _BLOCK = 500  # sets that are compared with others in one tree, about
 _TOP = np.int64(1 << 62)
+_MET = ["gram", "a", "b", "n", "rest"]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -156,40 +157,43 @@ class Tree:
         return found
 
 
+def _can_link(n: np.ndarray, rest: np.ndarray, other_n: np.ndarray, other_rest: np.ndarray) -> np.ndarray:
+    """Whether sets of ``n`` n-grams can link if they have nothing in common before their last ``rest``."""
+    return 7 * np.minimum(rest, other_rest) >= 3 * (n + other_n)
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (gram, id): pairs (a, b) that share a gram, or where many do, (a, none) for each.
+    """From rows sorted by (gram, id): pairs (a, b) that may link, or where many share a gram, (a, none) for each.
 
     Grams with one id are left out, and repeated rows count once.
     """
-    gram, ident, large, last = np.zeros(0, np.int64), np.zeros(0, np.int64), None, False
+    rows, large, last = np.zeros((4, 0), np.int64), None, False
     while not last:
         batch = next(batches, None)
         last = batch is None
         if not last:
-            gram = np.append(gram, batch.column("gram").to_numpy())
-            ident = np.append(ident, batch.column("id").to_numpy())
-        if not len(gram):
+            rows = np.hstack([rows, [batch.column(c).to_numpy() for c in ("gram", "id", "n", "rest")]])
+        if not rows.shape[1]:
             continue
-        new = np.append(True, (gram[1:] != gram[:-1]) | (ident[1:] != ident[:-1]))
-        gram, ident = gram[new], ident[new]
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+        gram, ident, n, rest = rows
         starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         sizes = np.diff(np.append(starts, len(gram)))
         whole = len(starts) if last else len(starts) - 1  # the last gram may go on
         many = (sizes > _LARGE) | (gram[starts] == large)
         single = np.repeat(many, sizes)
         single[-1] &= last  # its next row may repeat it
-        out = [(gram[single], ident[single], np.full(np.count_nonzero(single), -1))]
-        few = starts[:whole][~many[:whole]]
-        n = sizes[:whole][~many[:whole]]
-        for size in np.unique(n[n > 1]):
+        members = [pa.array(c[single]) for c in (gram, ident, n, rest)]
+        yield pa.record_batch([*members[:2], pa.nulls(len(members[0]), pa.int64()), *members[2:]], _MET)
+        few, few_sizes = starts[:whole][~many[:whole]], sizes[:whole][~many[:whole]]
+        for size in np.unique(few_sizes[few_sizes > 1]):
             i, j = np.triu_indices(size, 1)
-            rows = few[n == size][:, None]
-            out.append((np.repeat(gram[rows[:, 0]], len(i)), ident[rows + i].ravel(), ident[rows + j].ravel()))
-        columns = [np.concatenate(c) for c in zip(*out)]
-        yield pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=np.arange(len(columns[2])) < len(out[0][0]))], ["gram", "a", "b"])
+            a, b = ((few[few_sizes == size][:, None] + k).ravel() for k in (i, j))
+            near = _can_link(n[a], rest[a], n[b], rest[b])
+            none = pa.nulls(np.count_nonzero(near), pa.int64())
+            yield pa.record_batch([none, pa.array(ident[a[near]]), pa.array(ident[b[near]]), none, none], _MET)
         large = gram[-1] if many[-1] else None
-        keep = len(gram) - 1 if many[-1] else starts[-1]
-        gram, ident = gram[keep:], ident[keep:]
+        rows = rows[:, len(gram) - 1 if many[-1] else starts[-1] :]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -234,7 +238,28 @@ def _blocks(crowd: DataFrame) -> DataFrame:
         (k >= F.col("block")).alias("probe"),
     ))
     work = members.withColumn("block", block).withColumn("piece", F.explode(F.filter(every, lambda p: p["i"] < F.col("rests"))))
-    return work.select("gram", "piece.*", "id", "component", "before")
+    return work.select("gram", "piece.*", "id", "component", F.coalesce("before", F.lit(-1)).alias("before"), "n", "rest")
+
+
+def _partners(piece: pa.Table):
+    """For each row of a piece of work that is to be compared: its number, and marks of those it may link with."""
+    ids, component, before, n, rest, probes = (piece.column(c).to_numpy() for c in ("id", "component", "before", "n", "rest", "probe"))
+    component = component.copy()
+    same_block = piece.column("i")[0] == piece.column("j")[0]
+    for i in np.flatnonzero(probes):
+        wanted = (component != component[i]) & ((before != before[i]) | (before < 0)) & _can_link(n, rest, n[i], rest[i])
+        wanted &= ids > ids[i] if same_block else ~probes
+        if wanted.any():
+            yield i, wanted, component
+
+
+def _promising(piece: pa.Table) -> pa.Table:
+    """The rows of a piece of work that may link with another one of it."""
+    kept = np.zeros(len(piece), bool)
+    for i, wanted, _ in _partners(piece):
+        kept |= wanted
+        kept[i] = True
+    return piece.filter(pa.array(kept))
 
 
 def link(docs: DataFrame) -> DataFrame:
@@ -270,10 +295,14 @@ def link(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 distinct = {identity(grams): grams for grams in sets(part.column("text")) if len(grams)}
-                first = [grams[: len(grams) - (3 * len(grams) + 3) // 4 + 1] for grams in distinct.values()]
-                if first:
-                    ids = np.repeat(np.array(list(distinct), np.int64), [len(x) for x in first])
-                    yield pa.record_batch([pa.array(np.concatenate(first)), pa.array(ids)], ["gram", "id"])
+                if distinct:
+                    sizes = np.array([len(grams) for grams in distinct.values()])
+                    most = sizes - (3 * sizes + 3) // 4 + 1
+                    first = np.concatenate([grams[:k] for grams, k in zip(distinct.values(), most)])
+                    ids, n, start = (np.repeat(x, most) for x in (np.array(list(distinct), np.int64), sizes, np.cumsum(most) - most))
+                    rest = n - (np.arange(len(n)) - start)
+                    columns = [pa.array(first), pa.array(ids), pa.array(n, pa.int32()), pa.array(rest, pa.int32())]
+                    yield pa.record_batch(columns, ["gram", "id", "n", "rest"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links among rows sorted by leader and block, the leader's own row first in each."""
@@ -291,41 +320,35 @@ def link(docs: DataFrame) -> DataFrame:
 
     def united(piece: pa.Table) -> pa.Table:
         """Links between components among the rows of one piece of work of a large group."""
-        piece = piece.combine_chunks()
-        ids, component, probes = (piece.column(c).to_numpy() for c in ("id", "component", "probe"))
-        before = piece.column("before").fill_null(-1).to_numpy()
-        same_block = piece.column("i")[0] == piece.column("j")[0]
+        ids, links = piece.column("id").to_numpy(), []
         rows = [grams for chunk in piece.column("text").chunks for grams in sets(chunk)]
-        tree, component, links = Tree(rows), component.copy(), []
-        for i in np.flatnonzero(probes):
-            wanted = (component != component[i]) & ((before != before[i]) | (before < 0))
-            wanted &= ids > ids[i] if same_block else ~probes
-            for other in tree.search(rows[i], wanted) if wanted.any() else []:
+        tree = Tree(rows)
+        for i, wanted, component in _partners(piece):
+            for other in tree.search(rows[i], wanted):
                 if component[other] != component[i]:
                     links.append((ids[i], ids[other]))
                     component[component == component[other]] = component[i]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*links)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
 
     known = stored(docs.mapInArrow(sized, "doc_id long, n_shingles long, id long"), "sizes")
-    postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long").repartition("gram").sortWithinPartitions("gram", "id")
-    met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long"), "shared-ngrams")
-    crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"))
-
-    # Pairs that share enough of their first quarters, and every member of a large group with its leader.
-    sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    pairs = met.filter("b IS NOT NULL").groupBy("a", "b").agg(F.count("*").alias("common"))
-    size = sizes.select("id", "n")
-    pairs = pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-    beyond = F.floor((3 * F.greatest("na", "nb") + 3) / 4) - 1  # n-grams after the first quarter
-    pairs = pairs.filter(7 * (F.col("common") + beyond) >= 3 * (F.col("na") + F.col("nb"))).filter(4 * F.least("na", "nb") >= 3 * F.greatest("na", "nb"))
-    often = crowd.groupBy("id").agg(F.count("*").alias("common")).join(size, "id").select("id", (F.col("common") / F.col("n")).alias("share"))
-    leaders = crowd.join(often, "id").groupBy("gram").agg(F.max(F.struct("share", "id"))["id"].alias("a"))
-    led = crowd.join(leaders, "gram").filter("a != id").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"), (F.col("a") > F.col("id")).alias("turned"))
-    pairs = stored(pairs.select("a", "b", F.lit(False).alias("turned")).union(led).groupBy("a", "b").agg(F.max("turned").alias("turned")), "pairs")
+    postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long, n int, rest int").repartition("gram").sortWithinPartitions("gram", "id")
+    met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long, n long, rest long"), "shared-ngrams")
+    crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"), "n", "rest")
+
+    # Pairs, and the members of large groups with their leader: the one that is in most of them for its size.
+    share = (F.count("*") / F.first("n")).alias("share")
+    leader = F.max(F.struct("share", "id", "n", "rest")).alias("leader")
+    leaders = crowd.join(crowd.groupBy("id").agg(share), "id").groupBy("gram").agg(leader)
+    near = 7 * F.least("rest", "leader.rest") >= 3 * (F.col("n") + F.col("leader.n"))
+    led = crowd.join(leaders, "gram").filter(near & (F.col("id") != F.col("leader.id")))
+    led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"), (F.col("leader.id") > F.col("id")).alias("turned"))
+    pairs = met.filter("b IS NOT NULL").select("a", "b", F.lit(False).alias("turned")).union(led)
+    pairs = stored(pairs.groupBy("a", "b").agg(F.max("turned").alias("turned")), "pairs")
     pairs = pairs.select(F.when(F.col("turned"), F.col("b")).otherwise(F.col("a")).alias("a"), F.when(F.col("turned"), F.col("a")).otherwise(F.col("b")).alias("b"))
 
     # The texts of the documents to compare, one for equal sets.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowd.select("id")).distinct()
     texts = stored(docs.join(sizes.join(needed, "id").select("doc_id", "id"), "doc_id").dropDuplicates(["id"]).select("id", "text"), "texts-to-compare")
 
     # One with many partners has them in blocks, so a large group has many tasks.
@@ -338,9 +361,10 @@ def link(docs: DataFrame) -> DataFrame:
 
     # What is still apart in the large groups.
     labels = components(links)
-    crowd = crowd.join(labels, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"))
-    work = _blocks(stored(crowd, "large-groups")).join(texts, "id")
-    more = work.groupBy("gram", "i", "j").applyInArrow(united, "a long, b long")
+    crowd = crowd.join(labels, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"), "n", "rest")
+    work = _blocks(stored(crowd, "large-groups"))
+    work = stored(work.groupBy("gram", "i", "j").applyInArrow(_promising, work.schema), "large-groups")
+    more = work.join(texts, "id").groupBy("gram", "i", "j").applyInArrow(united, "a long, b long")
     labels = components(links.union(stored(more, "links")))
 
     classes = sizes.join(labels, "id", "left").select("id", "doc_id", "n", F.coalesce("component", "id").alias("component"))
