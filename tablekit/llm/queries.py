@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind the surrogates, from the session's settings."""
-    return spark.conf.get("spark.tablekit.surrogateKey", "tablekit")
+    """The secret behind the surrogates: from the session's settings, else a new one that nobody keeps."""
+    return spark.conf.get("spark.tablekit.surrogateKey", None) or secrets.token_hex(32)
 
 
 def private_data_replaced(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,13 @@ entities never share one.  A surrogate is a keyed permutation of the entity: eac
 of its characters is shifted by a keyed hash of the other half, in turn, and every
 character stays within its class (digits, vowels, consonants, hex digits).  A
 permutation can't map two entities to one, so distinctness holds by construction, over
-any number of documents and without a table of all entities.
+any number of documents and without a table of all entities.  No entity is its own
+surrogate: the permutation is applied, every character moved on by at least one place, and the
+permutation undone.
+
+Only letters and digits are permuted, and put back between the same separators.  So one
+phone or card number has the same surrogate in every format it is written in, and so has a
+mail address in capitals.
 
 What stays as it is: punctuation, the country code of a phone number, the first digit
 and the validity of a card number, the prefix of an access key, and the titles, particles
@@ -22,6 +28,8 @@ again with the surrogates between the pieces.
 from __future__ import annotations
 
 import functools
+import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +69,8 @@ _CARD = r"^\d(?:[\x20-]?\d){12,18}$"
 _COUNTRY = r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _KEPT = rf"^(?:{_COUNTRY}|1(?=[\x20.-])|AKIA|{_TITLE})?"
 
+_SEPARATOR = r"[^\p{L}\p{N}]"
+
 _LATIN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ"]
 _CYRILLIC = ["аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 _CLASSES = ["0123456789", *_LATIN, *_CYRILLIC]
@@ -71,24 +81,29 @@ def _number(digest: Column, at: Column, digits: int) -> Column:
     return F.conv(F.substr(digest, at, F.lit(digits)), 16, 10).cast("long")
 
 
-def _shifted(part: Column, other: Column, key: str, classes: list[str]) -> Column:
-    """``part`` with every character moved on within its class, by a keyed hash of ``other``."""
+def _moved(c: Column, classes: list[str], by: Callable[[int], Column]) -> Column:
+    """A character moved on within its class, by as many places as ``by`` tells for the class's length."""
+    found = c
+    for letters in classes:
+        at, n = F.instr(F.lit(letters), c), len(letters)
+        found = F.when((at > 0) & (c != ""), F.substr(F.lit(letters), (F.pmod(at - 1 + by(n), F.lit(n)) + 1).cast("int"), F.lit(1))).otherwise(found)
+    return found
+
 
-    def moved(c: Column, by: Column) -> Column:
-        found = c
-        for letters in classes:
-            at = F.instr(F.lit(letters), c)
-            found = F.when((at > 0) & (c != ""), F.substr(F.lit(letters), ((at - 1 + by) % len(letters) + 1).cast("int"), F.lit(1))).otherwise(found)
-        return found
+def _shifted(part: Column, other: Column, key: str, classes: list[str], sign: int) -> Column:
+    """``part`` with every character moved within its class, by a keyed hash of ``other``."""
 
     def all_moved(digest: Column) -> Column:
-        return F.array_join(F.transform(F.split(part, ""), lambda c, i: moved(c, _number(digest, i % 64 * 2 + 1, 2))), "")
+        def moved(c: Column, i: Column) -> Column:
+            return _moved(c, classes, lambda n: sign * _number(digest, i % 64 * 2 + 1, 2))
+
+        return F.array_join(F.transform(F.split(part, ""), moved), "")
 
     return let(F.sha2(F.concat(F.lit(f"{key}\n"), other), 512), all_moved)
 
 
 def _halves(entity: Column, first: Callable, second: Callable) -> Column:
-    """Shift the halves of ``entity`` three times in turn."""
+    """Shift the halves of ``entity`` three times in turn; with opposite shifts this undoes itself."""
     half = F.floor(F.length(entity) / 2).cast("int")
     left, right = F.substr(entity, F.lit(1), half), F.substr(entity, half + 1)
     return let(
@@ -100,8 +115,27 @@ def _halves(entity: Column, first: Callable, second: Callable) -> Column:
 
 
 def _permuted(entity: Column, key: str, classes: list[str] = _CLASSES) -> Column:
-    shift = functools.partial(_shifted, key=key, classes=classes)
-    return _halves(entity, shift, shift)
+    """Another text of the same classes of characters, if any character of ``entity`` has a class."""
+    there, back = (functools.partial(_shifted, key=key, classes=classes, sign=sign) for sign in (1, -1))
+    secret = int(hashlib.sha256(key.encode()).hexdigest()[:12], 16)
+
+    def onward(e: Column) -> Column:
+        return F.array_join(F.transform(F.split(e, ""), lambda c: _moved(c, classes, lambda n: F.lit(1 + secret % (n - 1)))), "")
+
+    return let(_halves(entity, there, there), lambda e: let(onward(e), lambda moved: _halves(moved, back, back)))
+
+
+def _bare(entity: Column) -> Column:
+    return F.regexp_replace(entity, _SEPARATOR, "")
+
+
+def _formatted(bare: Column, like: Column) -> Column:
+    """``bare`` with the separators of ``like``."""
+
+    def placed(c: Column, i: Column) -> Column:
+        return F.when(c.rlike(_SEPARATOR), c).otherwise(F.substr(bare, F.length(_bare(F.substr(like, F.lit(1), i + 1))), F.lit(1)))
+
+    return F.array_join(F.transform(F.split(like, ""), placed), "")
 
 
 def _address(ip: Column, key: str) -> Column:
@@ -129,7 +163,7 @@ def _check_sum(number: Column) -> Column:
 
 
 def _card(number: Column, key: str) -> Column:
-    """A card number with first digit and remainder of the check sum kept."""
+    """A card number, without separators, with first digit and remainder of the check sum kept."""
     inner = F.substr(number, F.lit(2), F.length(number) - 2)
     changed = F.concat(F.substr(number, F.lit(1), F.lit(1)), _permuted(inner, key))
     return let(changed, lambda c: F.concat(c, F.pmod(_check_sum(number) - _check_sum(F.concat(c, F.lit("0"))), F.lit(10)).cast("string")))
@@ -158,14 +192,14 @@ def surrogate(entity: Column, key: str) -> Column:
         kept = F.regexp_extract(e, _KEPT, 0)
         rest = F.substr(e, F.length(kept) + 1)
         name = F.array_join(F.transform(F.split(rest, r"(?<=[\x20-])|(?=[\x20-])"), lambda part: _name_part(part, key)), "")
-        mail = F.regexp_replace(_permuted(F.regexp_extract(e, r"^(.*)\.", 1), key), "$", "-")
+        mail = F.regexp_replace(_permuted(F.lower(F.regexp_extract(e, r"^(.*)\.", 1)), key), "$", "-")
         return (
-            F.when(e.contains("@"), F.concat(mail, F.regexp_extract(e, r"[^.]+$", 0), F.lit(".example")))
+            F.when(e.contains("@"), F.concat(mail, F.lower(F.regexp_extract(e, r"[^.]+$", 0)), F.lit(".example")))
             .when(e.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(e, key))
-            .when(e.rlike(_CARD), _card(e, key))
+            .when(e.rlike(_CARD), let(_card(_bare(e), key), lambda c: _formatted(c, e)))
             .when(e.rlike(r"^[0-9a-f]{16,}$"), _permuted(e, key, _HEX_CLASSES))
             .when(e.rlike(r"^(?!AKIA[0-9A-Z]{16}$)\p{L}"), F.concat(kept, name))
-            .otherwise(F.concat(kept, _permuted(rest, key)))
+            .otherwise(F.concat(kept, let(_permuted(_bare(rest), key), lambda b: _formatted(b, rest))))
         )
 
     return let(entity, of)
@@ -174,19 +208,23 @@ def surrogate(entity: Column, key: str) -> Column:
 def replace(docs: DataFrame, key: str) -> DataFrame:
     """Replace the entities in ``text`` and add their number, ``n_entities``; other columns stay.
 
-    ``key`` is a secret: with another one all surrogates differ.  A NULL text stays
-    NULL and a text without entities stays as it is, both with 0 entities.
+    ``key`` is a secret: whoever has it can undo the surrogates, and with another one all
+    differ.  A NULL text stays NULL and a text without entities stays as it is, both with 0
+    entities.  An earlier column ``n_entities`` is replaced.  An empty table gives no rows.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
 
     def joined(pieces: Column, found: Column) -> Column:
         both = F.zip_with(pieces, F.transform(found, lambda e: surrogate(e, key)), lambda p, s: F.concat(p, F.coalesce(s, F.lit(""))))
         return F.array_join(both, "")
 
     first = F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
-    named = F.exists("_found", lambda e: e.rlike(rf"^{_TITLE}"))
-    marked = docs.withColumn("_found", first).withColumn("_pattern", F.when(named, _with_names(F.col("_found"))))
-    again = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
-    marked = marked.withColumn("_found", F.when(named, again).otherwise(F.col("_found")))
-    pieces = F.when(F.col("_pattern").isNull(), F.split("text", ENTITY, -1)).otherwise(F.split("text", F.col("_pattern"), -1))
-    text = F.when(F.size("_found") > 0, joined(pieces, F.col("_found"))).otherwise(F.col("text"))
-    return marked.withColumns({"text": text, "n_entities": F.size("_found").cast("long")}).drop("_found", "_pattern")
+    found, pattern = (f"_{name}_{uuid.uuid4().hex}" for name in ("found", "pattern"))  # like no column of docs
+    named = F.exists(found, lambda e: e.rlike(rf"^{_TITLE}"))
+    marked = docs.withColumn(found, first).withColumn(pattern, F.when(named, _with_names(F.col(found))))
+    again = F.regexp_extract_all("text", F.col(pattern), F.lit(0))
+    marked = marked.withColumn(found, F.when(named, again).otherwise(F.col(found)))
+    pieces = F.when(F.col(pattern).isNull(), F.split("text", ENTITY, -1)).otherwise(F.split("text", F.col(pattern), -1))
+    text = F.when(F.size(found) > 0, joined(pieces, F.col(found))).otherwise(F.col("text"))
+    return marked.withColumns({"text": text, "n_entities": F.size(found).cast("long")}).drop(found, pattern)
