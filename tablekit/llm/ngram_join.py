@@ -6,9 +6,10 @@ share one of those are compared.  A passage found in many documents brings none
 
 The first n-gram that two sets have in common tells how much they can share at most: what
 follows it in both.  Where few documents share an n-gram, those that can share enough form
-pairs.  Where many do, they are first compared with one leader, which unites a group of near
-copies at the cost of one comparison each.  The documents that are still apart from the
-largest component are then compared with all others there that they can link with, in blocks.
+pairs.  Each document is first compared with one leader only, which unites a group of near
+copies at the cost of one comparison each, and then the pairs that are still apart.  Where
+many share an n-gram, no pairs are formed: the documents outside the largest component are
+compared with all others there that they can link with, in blocks.
 
 Every comparison stores sets in a prefix tree.  A walk counts the overlap of a shared
 beginning once for all sets below, and leaves out a branch as soon as what remains can't
@@ -33,6 +34,7 @@ N = 5
 _FREQUENT = 1e-6
 _LARGE = 50  # documents with an n-gram in common; more than these are first compared with one leader
 _BLOCK = 500  # sets that are compared with others in one tree, about
+_SENT = 1_000_000  # ids that are sent to every executor, at most
 _TOP = np.int64(1 << 62)
 _MET = ["gram", "a", "b", "n", "rest"]
 
@@ -335,32 +337,47 @@ def link(docs: DataFrame) -> DataFrame:
     met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long, n long, rest long"), "shared-ngrams")
     crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"), "n", "rest")
 
-    # Pairs, and the members of large groups with their leader: the one that is in most of them for its size.
-    share = (F.count("*") / F.first("n")).alias("share")
-    leader = F.max(F.struct("share", "id", "n", "rest")).alias("leader")
-    leaders = crowd.join(crowd.groupBy("id").agg(share), "id").groupBy("gram").agg(leader)
-    near = 7 * F.least("rest", "leader.rest") >= 3 * (F.col("n") + F.col("leader.n"))
-    led = crowd.join(leaders, "gram").filter(near & (F.col("id") != F.col("leader.id")))
-    led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"), (F.col("leader.id") > F.col("id")).alias("turned"))
-    pairs = met.filter("b IS NOT NULL").select("a", "b", F.lit(False).alias("turned")).union(led)
-    pairs = stored(pairs.groupBy("a", "b").agg(F.max("turned").alias("turned")), "pairs")
-    pairs = pairs.select(F.when(F.col("turned"), F.col("b")).otherwise(F.col("a")).alias("a"), F.when(F.col("turned"), F.col("a")).otherwise(F.col("b")).alias("b"))
+    pairs = stored(met.filter("b IS NOT NULL").select("a", "b").distinct(), "pairs")
 
     # The texts of the documents to compare, one for equal sets.
     sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowd.select("id")).distinct()
-    texts = stored(docs.join(sizes.join(needed, "id").select("doc_id", "id"), "doc_id").dropDuplicates(["id"]).select("id", "text"), "texts-to-compare")
-
-    # One with many partners has them in blocks, so a large group has many tasks.
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    dealt = pairs.join(blocks, "a").select("a", "b", F.pmod(F.hash("b"), "blocks").alias("block"))
-    own = dealt.select("a", F.col("a").alias("b"), "block").distinct()
-    rows = dealt.union(own).join(texts, F.col("b") == F.col("id")).select("a", "block", "b", "text")
-    rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
-    links = stored(rows.mapInArrow(compared, "a long, b long"), "links")
+    chosen = stored(sizes.join(needed, "id").select("doc_id", "id"), "ids-to-compare")
+    if chosen.count() <= _SENT:  # then the other texts need not be moved
+        chosen = F.broadcast(chosen)
+    texts = stored(docs.join(chosen, "doc_id").dropDuplicates(["id"]).select("id", "text"), "texts-to-compare")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Those of the distinct ``pairs`` (a, b) that link.  The partners of one a form a tree."""
+        # One with many partners has them in blocks, so a large group has many tasks.
+        blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+        dealt = pairs.join(blocks, "a").select("a", "b", F.pmod(F.hash("b"), "blocks").alias("block"))
+        own = dealt.select("a", F.col("a").alias("b"), "block").distinct()
+        rows = dealt.union(own).join(texts, F.col("b") == F.col("id")).select("a", "block", "b", "text")
+        rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
+        return stored(rows.mapInArrow(compared, "a long, b long"), "links")
+
+    # First each document with one leader: of its partners, the one with most partners, and in
+    # a large group the member that is in most of them for its size.
+    both = pairs.union(pairs.select("b", "a"))
+    degrees = both.groupBy("a").agg(F.count("*").alias("partners"))
+    hubs = both.join(degrees, "a").groupBy("b").agg(F.max(F.struct("partners", "a"))["a"].alias("a")).select("a", "b")
+    share = (F.count("*") / F.first("n")).alias("share")
+    leader = F.max(F.struct("share", "id", "n", "rest")).alias("leader")
+    leaders = crowd.join(crowd.groupBy("id").agg(share), "id").groupBy("gram").agg(leader)
+    near = 7 * F.least("rest", "leader.rest") >= 3 * (F.col("n") + F.col("leader.n"))
+    led = crowd.join(leaders, "gram").filter(near & (F.col("id") != F.col("leader.id"))).select("leader.id", F.col("id").alias("b"))
+    links = verified(stored(hubs.union(led).distinct(), "pairs"))
 
-    # What is still apart in the large groups.
+    # Then the pairs that are still apart.
     labels = components(links)
+    apart = pairs
+    for end in ("a", "b"):
+        apart = apart.join(labels.toDF(end, f"c{end}"), end, "left")
+    apart = apart.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+    links = links.union(verified(stored(apart, "pairs")))
+
+    # And what is still apart in the large groups.
     crowd = crowd.join(labels, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("component"), "n", "rest")
     work = _blocks(stored(crowd, "large-groups"))
     work = stored(work.groupBy("gram", "i", "j").applyInArrow(_promising, work.schema), "large-groups")
