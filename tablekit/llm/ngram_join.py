@@ -36,7 +36,7 @@ _LARGE = 50  # documents with an n-gram in common; more than these are first com
 _BLOCK = 500  # sets that are compared with others in one tree, about
 _SENT = 1_000_000  # ids that are sent to every executor, at most
 _TOP = np.int64(1 << 62)
-_MET = ["gram", "a", "b", "n", "rest"]
+_MET = ["gram", "a", "b", "n", "rest", "other_n", "near"]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -165,9 +165,10 @@ def _can_link(n: np.ndarray, rest: np.ndarray, other_n: np.ndarray, other_rest:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (gram, id): pairs (a, b) that may link, or where many share a gram, (a, none) for each.
+    """From rows sorted by (gram, id): pairs (a, b) of similar size, or where many share a gram, (a, none) for each.
 
-    Grams with one id are left out, and repeated rows count once.
+    ``near`` marks pairs that may link if this is the first gram they share.  Grams with one
+    id are left out, and repeated rows count once.
     """
     rows, large, last = np.zeros((4, 0), np.int64), None, False
     while not last:
@@ -186,14 +187,16 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single = np.repeat(many, sizes)
         single[-1] &= last  # its next row may repeat it
         members = [pa.array(c[single]) for c in (gram, ident, n, rest)]
-        yield pa.record_batch([*members[:2], pa.nulls(len(members[0]), pa.int64()), *members[2:]], _MET)
+        none = pa.nulls(len(members[0]), pa.int64())
+        yield pa.record_batch([*members[:2], none, *members[2:], none, none.cast(pa.bool_())], _MET)
         few, few_sizes = starts[:whole][~many[:whole]], sizes[:whole][~many[:whole]]
         for size in np.unique(few_sizes[few_sizes > 1]):
             i, j = np.triu_indices(size, 1)
             a, b = ((few[few_sizes == size][:, None] + k).ravel() for k in (i, j))
-            near = _can_link(n[a], rest[a], n[b], rest[b])
-            none = pa.nulls(np.count_nonzero(near), pa.int64())
-            yield pa.record_batch([none, pa.array(ident[a[near]]), pa.array(ident[b[near]]), none, none], _MET)
+            similar = 4 * np.minimum(n[a], n[b]) >= 3 * np.maximum(n[a], n[b])
+            a, b = a[similar], b[similar]
+            none, near = pa.nulls(len(a), pa.int64()), _can_link(n[a], rest[a], n[b], rest[b])
+            yield pa.record_batch([none, *map(pa.array, (ident[a], ident[b], n[a])), none, pa.array(n[b]), pa.array(near)], _MET)
         large = gram[-1] if many[-1] else None
         rows = rows[:, len(gram) - 1 if many[-1] else starts[-1] :]
 
@@ -334,10 +337,19 @@ def link(docs: DataFrame) -> DataFrame:
 
     known = stored(docs.mapInArrow(sized, "doc_id long, n_shingles long, id long"), "sizes")
     postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long, n int, rest int").repartition("gram").sortWithinPartitions("gram", "id")
-    met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long, n long, rest long"), "shared-ngrams")
+    met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long, n long, rest long, other_n long, near boolean"), "shared-ngrams")
     crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"), "n", "rest")
 
-    pairs = stored(met.filter("b IS NOT NULL").select("a", "b").distinct(), "pairs")
+
+    # A pair links only if the first quarters have enough in common.  How much of that lies in
+    # large groups isn't counted, but it is no more than either of the two has there.
+    pairs = met.filter("b IS NOT NULL").groupBy("a", "b", "n", "other_n").agg(F.count("*").alias("common"), F.max("near").alias("near"))
+    for end in ("a", "b"):
+        pairs = pairs.join(crowd.groupBy(F.col("id").alias(end)).agg(F.count("*").alias(f"large_{end}")), end, "left")
+    large = F.least(F.coalesce("large_a", F.lit(0)), F.coalesce("large_b", F.lit(0)))
+    beyond = F.floor((3 * F.greatest("n", "other_n") + 3) / 4) - 1  # n-grams after the first quarter
+    enough = 7 * (F.col("common") + large + beyond) >= 3 * (F.col("n") + F.col("other_n"))
+    pairs = stored(pairs.filter(F.col("near") & enough).select("a", "b"), "pairs")
 
     # The texts of the documents to compare, one for equal sets.
     sizes = known.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))

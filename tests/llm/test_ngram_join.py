@@ -53,8 +53,8 @@ def test_shared_grams_form_pairs_or_large_groups_wherever_batches_end():
     sizes = [1, 2, 3, 49, 50, 51, 52, 120, 1, 2]
     # Those with an odd number are too long to link with the others.
     rows = sorted((gram, int(i), 8 + i % 2 * 3, 8) for gram, n in enumerate(sizes) for i in [*range(n), *rng.integers(0, n, 3)])
-    expected = {(g, i, None, 8 + i % 2 * 3, 8) for g, n in enumerate(sizes) if n > 50 for i in range(n)}
-    pairs = sorted((i, j) for n in sizes if n <= 50 for j in range(0, n, 2) for i in range(0, j, 2))
+    expected = {(g, i, None, 8 + i % 2 * 3, 8, None, None) for g, n in enumerate(sizes) if n > 50 for i in range(n)}
+    pairs = sorted((i, j) for n in sizes if n <= 50 for j in range(n) for i in range(j) if i % 2 == j % 2)
     for length in (1, 7, 50, 1000):
         parts = [rows[at : at + length] for at in range(0, len(rows), length)]
         batches = (pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part)], ["gram", "id", "n", "rest"]) for part in parts)
@@ -62,3 +62,4 @@ def test_shared_grams_form_pairs_or_large_groups_wherever_batches_end():
         large = [r for r in found if r[2] is None]
         assert len(large) == len(expected) and set(large) == expected
         assert sorted(r[1:3] for r in found if r[2] is not None) == pairs
+        assert all(r[6] == (r[1] % 2 == 0) for r in found if r[2] is not None)
