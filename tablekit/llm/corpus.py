@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,13 +65,52 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+# A random number for each byte, the same for A-Z as for a-z; 0 for white space.
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+_FACTOR = 0xD1342543DE82EF95
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+_BLOCK = 1 << 18  # bytes whose words are hashed at once, about
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(n, factor, np.uint64)))
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts, A-Z in lower case, and the offsets of each text."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    split = pc.ascii_split_whitespace(trimmed)
-    encoded = split.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(np.array([*encoded.dictionary.to_pylist(), ""], object), categorize=False)
-    word = hashes[encoded.indices.to_numpy()]
-    empty = pc.equal(trimmed, "").to_numpy(zero_copy_only=False)  # splits into one empty word
-    counts = np.where(empty, 0, np.diff(split.offsets.to_numpy()))
-    return word[np.repeat(~empty, np.diff(split.offsets.to_numpy()))], np.append(0, np.cumsum(counts))
+    """64-bit hashes of the words of all texts, A-Z in lower case, and the offsets of each text.
+
+    A word's hash is a polynomial of its bytes, taken as the difference of two running sums.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or borders[0] == borders[-1]:
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[borders[0] : borders[-1]]
+    borders = borders - borders[0]
+
+    inside = _BYTES[data] != 0
+    first = np.zeros(len(data) + 1, bool)  # where a text begins, and the end
+    first[borders] = True
+    starts = np.flatnonzero(inside & (first[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (first[1:] | ~np.append(inside[1:], False))) + 1
+
+    words = np.zeros(len(starts), np.uint64)
+    up, down = _powers(_FACTOR, _BLOCK), _powers(_INVERSE, _BLOCK)
+    cuts = np.flatnonzero(np.diff(starts // _BLOCK, prepend=-1))
+    for low, high in zip(cuts, [*cuts[1:], len(starts)]):
+        begin, end = starts[low], ends[high - 1]
+        if end - begin > len(up):  # the last word of a block may be long
+            up = _powers(_FACTOR, end - begin)
+        sums = np.append(np.uint64(0), np.cumsum(_BYTES[data[begin:end]] * up[: end - begin]))
+        own = slice(low, high)
+        words[own] = (sums[ends[own] - begin] - sums[starts[own] - begin]) * down[starts[own] - begin]
+    return mixed(words), np.searchsorted(starts, borders)

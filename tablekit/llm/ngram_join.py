@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.llm.corpus import hashed_words, slices, stored
+from tablekit.llm.corpus import hashed_words, mixed, slices, stored
 
 N = 5
 # N-grams that make up this share of all count as frequent, so there are at most as many as its inverse.
@@ -39,13 +39,6 @@ _TOP = np.int64(1 << 62)
 _MET = ["gram", "a", "b", "n", "rest", "other_n", "near"]
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, below 2^62, of all word n-grams, and the offsets of each text in them.
 
@@ -62,7 +55,7 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ahead[: len(word) - k] = word[k:] if k else word
         short = np.flatnonzero(has_words & (n_words <= k))
         ahead[offsets[short]] = 0
-        value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + ahead + np.uint64(1))
+        value = mixed(value * np.uint64(0x9E3779B97F4A7C15) + ahead + np.uint64(1))
     ends = np.concatenate([[0], np.cumsum(counts)])
     index = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)
     return (value[index] >> np.uint64(2)).astype(np.int64), ends
@@ -290,24 +283,17 @@ def link(docs: DataFrame) -> DataFrame:
         return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and identity of each set, and its first quarter with the first of equal sets."""
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = [(len(grams), identity(grams)) for grams in sets(part.column("text"))]
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "n_shingles", "id"])
-
-    def first_quarters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                distinct = {identity(grams): grams for grams in sets(part.column("text")) if len(grams)}
-                if distinct:
-                    sizes = np.array([len(grams) for grams in distinct.values()])
-                    most = sizes - (3 * sizes + 3) // 4 + 1
-                    first = np.concatenate([grams[:k] for grams, k in zip(distinct.values(), most)])
-                    ids, n, start = (np.repeat(x, most) for x in (np.array(list(distinct), np.int64), sizes, np.cumsum(most) - most))
-                    rest = n - (np.arange(len(n)) - start)
-                    columns = [pa.array(first), pa.array(ids), pa.array(n, pa.int32()), pa.array(rest, pa.int32())]
-                    yield pa.record_batch(columns, ["gram", "id", "n", "rest"])
+                sizes, ids, first, seen = [], [], [], set()
+                for grams in sets(part.column("text")):
+                    sizes.append(len(grams))
+                    ids.append(identity(grams))
+                    first.append(None if ids[-1] in seen or not len(grams) else grams[: len(grams) - (3 * len(grams) + 3) // 4 + 1])
+                    seen.add(ids[-1])
+                columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(first, pa.list_(pa.int64()))]
+                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "n_shingles", "id", "first"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links among rows sorted by leader and block, the leader's own row first in each."""
@@ -335,12 +321,13 @@ def link(docs: DataFrame) -> DataFrame:
                     component[component == component[other]] = component[i]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*links)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
 
-    known = stored(docs.mapInArrow(sized, "doc_id long, n_shingles long, id long"), "sizes")
-    postings = docs.select("text").mapInArrow(first_quarters, "gram long, id long, n int, rest int").repartition("gram").sortWithinPartitions("gram", "id")
+    known = stored(docs.mapInArrow(sized, "doc_id long, n_shingles long, id long, first array<long>"), "sizes")
+    postings = known.select("id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("first").alias("at", "gram"))
+    postings = postings.select("gram", "id", "n", (F.col("n") - F.col("at")).alias("rest"))
+    postings = postings.repartition("gram").sortWithinPartitions("gram", "id")
     met = stored(postings.mapInArrow(_meetings, "gram long, a long, b long, n long, rest long, other_n long, near boolean"), "shared-ngrams")
     crowd = met.filter("b IS NULL").select("gram", F.col("a").alias("id"), "n", "rest")
 
-
     # A pair links only if the first quarters have enough in common.  How much of that lies in
     # large groups isn't counted, but it is no more than either of the two has there.
     pairs = met.filter("b IS NOT NULL").groupBy("a", "b", "n", "other_n").agg(F.count("*").alias("common"), F.max("near").alias("near"))
