@@ -69,16 +69,18 @@ def unframe(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
         at += length + 17
 
 
-def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, records_per_file: int = 100_000) -> None:
+def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, bytes_per_file: int = 128 << 20) -> None:
     """Encode ``docs`` (doc_id, text) and store records and index under the new ``folder``.
 
     ``end_id`` closes each document.  A NULL or empty text gives a record with
     only that id; an empty table gives no records.  Rows that repeat a ``doc_id``
-    are all stored, ordered by text.  Other columns are ignored.
+    are all stored, ordered by text.  Other columns are ignored.  A file is closed
+    once it holds ``bytes_per_file``, so that a task can read it back whole.
     """
     width = bpe.id_bytes(tokenizer)
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written, row = 0, 0
         for batch in batches:
             for part in slices(batch, "text", 16 << 20):
                 ids, offsets = bpe.encode(tokenizer, part.column("text"))
@@ -86,14 +88,19 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, records_per
                     frame(doc_id, np.append(ids[start:end], end_id), width)
                     for doc_id, start, end in zip(part.column("doc_id").to_pylist(), offsets[:-1], offsets[1:])
                 ]
-                yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+                ends = written + np.cumsum([len(record) + 1 for record in records])
+                number = np.append(written, ends[:-1]) // bytes_per_file
+                rows = np.arange(row, row + len(records))
+                yield pa.record_batch([pa.array(records, pa.binary()), pa.array(number), pa.array(rows)], ["record", "number", "row"])
+                written, row = int(ends[-1]), row + len(records)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
-        ordered.mapInArrow(framed, "record binary")
-        .select(F.col("record").cast("string"))
-        .write.option("lineSep", "\n")
-        .option("maxRecordsPerFile", records_per_file)
+        ordered.mapInArrow(framed, "record binary, number long, row long")
+        .sortWithinPartitions("number", "row")
+        .select(F.col("record").cast("string"), "number")
+        .write.partitionBy("number")
+        .option("lineSep", "\n")
         .text(f"{folder}/records")
     )
     spark = docs.sparkSession
