@@ -63,3 +63,25 @@ def test_shared_grams_form_pairs_or_large_groups_wherever_batches_end():
         assert len(large) == len(expected) and set(large) == expected
         assert sorted(r[1:3] for r in found if r[2] is not None) == pairs
         assert all(r[6] == (r[1] % 2 == 0) for r in found if r[2] is not None)
+
+
+def test_outlines_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(1 << 62, size=n)) for n in (1, 5, 60, 64, 65, 400, 500, 700)]
+    sets += [np.unique(np.append(s[: len(s) * 9 // 10], rng.integers(1 << 62, size=len(s) // 20))) for s in sets]
+    pairs = [(a, b) for a in sets for b in sets]
+    found = ngram_join.least_difference(*([ngram_join.outline(s) for s in side] for side in zip(*pairs)))
+    for (a, b), least in zip(pairs, found):
+        assert least <= len(np.setxor1d(a, b)) and (least > 0 or len(a) == 1 or a is b or len(np.setxor1d(a, b)) < 10)
+
+
+def test_texts_that_only_share_a_passage_are_not_fetched():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(1 << 62, size=100)
+    sets = [np.unique(np.append(passage, rng.integers(1 << 62, size=150))) for _ in range(60)]
+    sets += [np.unique(np.append(sets[0][3:], k)) for k in range(2)]  # near copies of the first
+    n, every = len(sets), np.ones(len(sets), np.int64)
+    columns = {"gram": every, "i": 0 * every, "j": 0 * every, "probe": every == 1, "id": np.arange(n), "component": np.arange(n)}
+    columns |= {"before": -every, "n": 250 * every, "rest": 250 * every}
+    piece = pa.table(columns | {"outline": [ngram_join.outline(s) for s in sets]})
+    assert ngram_join._promising(piece).column("id").to_pylist() == [0, 60, 61]
