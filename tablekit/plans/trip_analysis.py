@@ -119,23 +119,24 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most trips that each vendor had under way at one moment, per calendar day.
 
     A pickup adds one and a dropoff takes one away.  How many are under way when a day
-    begins comes from the days' totals, so each day is counted through on its own.
+    begins comes from the days' totals, so each day is counted through on its own.  Changes
+    at the same moment count together, so no task has to hold all moments to add them up.
     """
+    # With a number, partitions stay as they are: else Spark merges them until a task holds many times as much.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     trips = (
         read_trips(spark, source_dir)
         .filter(F.col(DROPOFF) > F.col(PICKUP))
         .select("trip_id", "vendor_id", PICKUP, DROPOFF)
+        .repartition(parts, "trip_id", "vendor_id", PICKUP, DROPOFF)
         .distinct()
     )
     turns = F.array(
-        F.struct(F.col(PICKUP).alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.col(PICKUP).alias("at"), F.lit(1).cast("long").alias("change")),
+        F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).cast("long").alias("change")),
     )
-    changes = (
-        trips.select("vendor_id", F.explode(turns).alias("turn"))
-        .groupBy("vendor_id", F.col("turn.at").alias("at"))
-        .agg(F.sum("turn.change").alias("change"))
-        .select("vendor_id", F.to_date("at").alias("day"), "at", "change")
+    changes = trips.select("vendor_id", F.explode(turns).alias("turn")).select(
+        "vendor_id", F.to_date("turn.at").alias("day"), "turn.at", "turn.change"
     )
 
     by_day = Window.partitionBy("vendor_id").orderBy("day")
@@ -158,10 +159,13 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
         .alias("change"),
     )
 
-    moments = changes.union(begins).groupBy("vendor_id", "day", "at").agg(F.sum("change").alias("change"))
-    under_way = F.sum("change").over(Window.partitionBy("vendor_id", "day").orderBy("at"))
+    # By range, so that a moment's total has all changes of that moment.
+    up_to = Window.partitionBy("vendor_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    under_way = F.sum("change").over(up_to)
     return (
-        moments.withColumn("n", under_way)
+        changes.union(begins)
+        .repartition(parts, "vendor_id", "day")
+        .withColumn("n", under_way)
         .groupBy("vendor_id", "day")
         .agg(F.min(F.struct((-F.col("n")).alias("less"), "at")).alias("peak"))
         .filter("peak.less < 0")

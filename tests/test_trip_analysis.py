@@ -88,3 +88,10 @@ def test_equal_fares_share_a_rank(spark, tmp_path):
     source = feed(spark, tmp_path, [{"fare_amount": f} for f in fares] + [{"trip_id": 2, "fare_amount": -3.0}])
     found = {r.trip_id: (r.fare_rank, round(r.percentile, 6)) for r in ta.fare_percentiles(spark, source).collect()}
     assert found == {2: (1, 14.285714), 4: (2, 42.857143), 5: (2, 42.857143), 0: (4, 85.714286), 1: (4, 85.714286), 3: (4, 85.714286), 6: (7, 100.0)}
+
+
+def test_peaks_are_counted_without_gathering_moments_first(spark, sf001):
+    """Only trips and days are aggregated; the changes themselves go straight into the window."""
+    plan = ta.peak_trips_under_way(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any(", at#" in line.split("]")[0] for line in grouped)
