@@ -48,6 +48,18 @@ def test_large_groups_are_linked_as_a_comparison_of_all_pairs_does(spark):
     assert len(set(components[650:670])) == 1 and 300 < len(set(components)) < 700
 
 
+def test_what_few_texts_share_does_not_bring_them_together(spark):
+    """Half of each text is also in one other; in a large table that is still rare, but not as rare as the rest."""
+    rng = np.random.default_rng(7)
+    own, shared = rng.integers(1 << 40, size=(2000, 600)), rng.integers(1 << 40, size=(1000, 600))
+    texts = [" ".join(map(str, np.append(w, shared[i // 2]))) for i, w in enumerate(own)]
+    levels = ngram_join._levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4))
+    grams, ends = ngram_join.ngrams(pa.array(texts[:200]))
+    grams = ngram_join._in_order(grams, levels)
+    first = [np.sort(grams[start:end])[: (end - start) // 4 + 1] for start, end in zip(ends, ends[1:])]
+    assert not any(len(np.intersect1d(a, b)) for a, b in zip(first[::2], first[1::2]))
+
+
 def test_shared_grams_form_pairs_or_large_groups_wherever_batches_end():
     rng = np.random.default_rng(2)
     sizes = [1, 2, 3, 49, 50, 51, 52, 120, 1, 2]
