@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,26 @@ def test_what_few_texts_share_does_not_bring_them_together(spark):
     assert not any(len(np.intersect1d(a, b)) for a, b in zip(first[::2], first[1::2]))
 
 
+def test_counting_ngrams_takes_little_memory():
+    rng = np.random.default_rng(8)
+    texts = [" ".join(map(str, rng.integers(1 << 20, size=2000))) for _ in range(1000)]
+    tracemalloc.start()
+    (counts,) = ngram_join._counted(iter([pa.record_batch([pa.array(texts)], ["text"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    assert sum(int(ngram_join._unpacked(c.as_py()).sum()) for c in counts.column("counts")) == 1000 * 1996
+
+
+def test_levels_are_sent_compressed():
+    counts = np.zeros(1 << 16, np.uint8)
+    counts[:3] = 0, 1, 255
+    part = pa.table({"part": [7, 7], "counts": [pa.compress(counts.tobytes(), "zstd", asbytes=True)] * 2})
+    (found,) = ngram_join._summed(part).to_pylist()
+    assert found["part"] == 7 and len(found["level"]) < 1000
+    assert ngram_join._unpacked(found["level"])[:4].tolist() == [0, 6, 35, 0]
+
+
 def test_shared_grams_form_pairs_or_large_groups_wherever_batches_end():
     rng = np.random.default_rng(2)
     sizes = [1, 2, 3, 49, 50, 51, 52, 120, 1, 2]
