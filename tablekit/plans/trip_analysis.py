next_pickup_wait: order trips with one shuffle instead of four

Symptom: next_pickup_wait moved several times as much data between tasks as it read.
Evidence: on 3.2 million trips (0.09 GB) it wrote 416 MB and read 505 MB of shuffle data. The moments of all trips were grouped twice, once for the waits and once for the first pickup of the following day, and then shuffled again to be put in order.
Fix: each trip's pickup and dropoff go straight into the stretch of two days in which they are put in order. A pickup in the first half of a stretch is also entered in the one before, so no second pass has to look for it.
Effect: at 1 GB of input CPU 761 -> 487 s, shuffle 3.83 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 3110 -> 2176 s, shuffle 22.98 -> 14.74 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 740 -> 515 s, shuffle 3.78 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -2,7 +2,8 @@
 
 Each would need all trips of a vendor or zip in time order.  As one vendor can hold half
 of the feed, time is cut into stretches first, so that a sort never spans more than one
-stretch of one vendor or zip; what crosses a border is carried over by a small summary.
+stretch of one vendor or zip; what crosses a border is carried over by a small summary,
+or entered on both sides.
 
 The ``*_SQL`` constants state each result in plain SQL over the same table; the tests
 compare the reports with them.
@@ -191,41 +192,35 @@ def next_pickup_wait(
 ) -> DataFrame:
     """Per zip, the mean time from a dropoff to the next pickup there, up to ``max_wait``.
 
-    The next pickup lies in the dropoff's own stretch of length ``max_wait`` or is the
-    first of the following one, which is therefore added to each stretch.
+    Trips are put in order within stretches of twice ``max_wait``.  A pickup in the first
+    half of one can also be the next after a dropoff of the stretch before, so it is
+    entered in both.
     """
     trips = read_trips(spark, source_dir).select("trip_id", PICKUP, DROPOFF, "pickup_zip", "dropoff_zip").distinct()
-    dropped = F.when(F.col(DROPOFF) > F.col(PICKUP), F.col("dropoff_zip"))
+
+    def turn(zip_code: Column, half: Column, at: str, picked: bool) -> Column:
+        return F.struct(zip_code.alias("zip"), F.floor(half / 2).alias("stretch"), F.col(at).alias("at"), F.lit(picked).alias("picked"))
+
+    picked_up, dropped = _stretch(PICKUP, max_wait), _stretch(DROPOFF, max_wait)
     turns = F.array(
-        F.struct(F.col("pickup_zip").alias("zip"), F.col(PICKUP).alias("at"), F.lit(0).alias("dropoffs"), F.lit(True).alias("picked")),
-        F.struct(dropped.alias("zip"), F.col(DROPOFF).alias("at"), F.lit(1).alias("dropoffs"), F.lit(False).alias("picked")),
-    )
-    moments = (
-        trips.select(F.explode(turns).alias("turn"))
-        .select("turn.*")
-        .filter("zip IS NOT NULL AND at IS NOT NULL")
-        .groupBy("zip", "at")
-        .agg(F.sum("dropoffs").alias("dropoffs"), F.max("picked").alias("picked"))
-        .select("zip", _stretch("at", max_wait).alias("stretch"), "at", "dropoffs", F.when(F.col("picked"), F.col("at")).alias("pickup"))
+        turn(F.col("pickup_zip"), picked_up, PICKUP, True),
+        turn(F.when(picked_up % 2 == 0, F.col("pickup_zip")), picked_up - 1, PICKUP, True),
+        turn(F.when(F.col(DROPOFF) > F.col(PICKUP), F.col("dropoff_zip")), dropped, DROPOFF, False),
     )
-    first = moments.filter("pickup IS NOT NULL").groupBy("zip", "stretch").agg(F.min("pickup").alias("pickup"))
-    first = first.select("zip", F.col("stretch") - 1, F.col("pickup").alias("at"), F.lit(0).cast("long"), "pickup")
+    moments = trips.select(F.explode(turns).alias("turn")).select("turn.*").filter("zip IS NOT NULL AND at IS NOT NULL")
 
     # Latest first, so that the pickups at or after a moment are those before its row.
     onwards = Window.partitionBy("zip", "stretch").orderBy(F.desc("at"))
-    wait = micros_between("at", F.min("pickup").over(onwards))
-    most = max_wait // dt.timedelta(microseconds=1)
-    followed = F.when(F.col("wait") <= most, F.col("dropoffs"))
-    total = F.sum((F.col("wait") * followed).cast("double"))
+    wait = micros_between("at", F.min(F.when(F.col("picked"), F.col("at"))).over(onwards))
+    followed = F.when(F.col("wait") <= max_wait // dt.timedelta(microseconds=1), F.col("wait"))
     return (
-        moments.union(first)
-        .withColumn("wait", wait)
-        .filter("dropoffs > 0")
+        moments.withColumn("wait", wait)
+        .filter("NOT picked")
         .groupBy("zip")
         .agg(
-            F.sum("dropoffs").alias("n_dropoffs"),
-            F.coalesce(F.sum(followed), F.lit(0)).alias("n_followed"),
-            (total / F.sum(followed) / F.lit(MICROS_PER_SECOND)).alias("mean_wait_seconds"),
+            F.count(F.lit(1)).alias("n_dropoffs"),
+            F.count(followed).alias("n_followed"),
+            (F.avg(followed) / F.lit(MICROS_PER_SECOND)).alias("mean_wait_seconds"),
         )
     )
 

@@ -67,6 +67,28 @@ def test_next_pickup_may_lie_in_the_following_day(spark, tmp_path):
     assert [tuple(r) for r in found] == [(7, 3, 2, 3600.0)]
 
 
+def test_waits_are_measured_across_any_midnight_and_odd_rows(spark, tmp_path):
+    """Made-up trips before and after 1970, delivered twice, with shared ids and missing values."""
+    zero = dt.datetime(1969, 12, 28)
+    trips = [
+        {ta.PICKUP: zero + dt.timedelta(hours=7 * k), ta.DROPOFF: zero + dt.timedelta(hours=7 * k + k % 5), "pickup_zip": k % 3, "dropoff_zip": k % 4}
+        for k in range(40)
+    ]
+    days = [{ta.PICKUP: zero + dt.timedelta(days=k), ta.DROPOFF: zero + dt.timedelta(days=k, seconds=1), "dropoff_zip": 8} for k in range(8)]
+    trips += days + [{ta.PICKUP: zero + dt.timedelta(days=k, seconds=1 + (k % 4 > 1)), "pickup_zip": 8} for k in range(1, 9)]
+    trips += [trip | {"trip_id": k} for k, trip in enumerate(trips[:20])]  # copies
+    trips += [trip | {"trip_id": 1, "pickup_zip": None} for trip in trips[:9]]
+    trips += [trip | {"trip_id": None} for trip in trips[5:9] * 2]
+    trips += [trips[3] | {missing: None} for missing in (ta.PICKUP, ta.DROPOFF, "dropoff_zip")] + [{}]
+    assert_same(ta.next_pickup_wait(spark, feed(spark, tmp_path, trips)), str(tmp_path), ta.NEXT_PICKUP_WAIT_SQL)
+
+
+def test_waits_need_one_shuffle_to_drop_copies_and_one_to_order_trips(spark, sf001):
+    plan = ta.next_pickup_wait(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 3  # the third adds up the zips
+
+
 def test_route_with_one_usual_fare_reports_every_other(spark, tmp_path):
     trips = [{"pickup_zip": 1, "dropoff_zip": 2, "fare_amount": f} for f in [8.0] * 9 + [8.5, float("nan"), -8.0]]
     trips += [{"pickup_zip": 2, "dropoff_zip": 1, "fare_amount": f} for f in [8.0] * 8 + [80.0]]  # too few
