near_copy_tables: move column names between tasks less often

Symptom: near_copy_tables moved many times as much data between tasks as it read.
Evidence: on 1 million listed columns (0.01 GB) it wrote 145 MB and read 259 MB of shuffle data. The names of a table were moved one by one to drop repeated rows, and then all of them several more times to find the tables with equal names and to compare the candidates.
Fix: columns are gathered by table at once. A digest of the names, not the names, tells which tables are equal. Pairs that can't share enough names after their first shared one are left out before their names are fetched.
Effect: at 1 GB of input CPU 448 -> 438 s, shuffle 2.93 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 4895 -> 2468 s, shuffle 63.76 -> 31.83 GB, spill 2.59 -> 1.28 GB, read 0.36 -> 0.36 GB, longest task 70 -> 33 s, peak JVM execution memory of a task 1107 -> 839 MB; with hot keys, at 1 GB of input CPU 418 -> 382 s, shuffle 2.32 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -5,7 +5,7 @@ The ``*_SQL`` constants state each result in SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.columns import empty_if_null, full_name
@@ -146,33 +146,40 @@ def near_copy_tables(
     similar enough if they share one of their rarest names, so only those are joined.
     """
     listing = read_listing(spark, source_dir, LATER)
-    names = (
-        listing.raw_columns.filter("column_name IS NOT NULL")
-        .select("table_id", F.lower("column_name").alias("name"))
-        .distinct()
-    )
-    rarity = names.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     tables = (
-        names.join(rarity, "name")
+        listing.raw_columns.filter("column_name IS NOT NULL")
         .groupBy("table_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "name")))["name"].alias("names"))
+        .agg(F.sort_array(F.collect_set(F.lower("column_name"))).alias("names"))
         .filter(F.size("names") >= min_columns)
     )
-    sets = tables.groupBy("names").agg(F.min("table_id").alias("set"))
-    members = tables.join(sets, "names").select("set", "table_id")
+    # A digest stands for the names, which would have to be moved along with each id.
+    first_alike = F.min("table_id").over(Window.partitionBy("digest"))
+    members = tables.select("table_id", F.sha2(F.to_json("names"), 256).alias("digest")).select(first_alike.alias("set"), "table_id")
+
+    rarity = tables.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    sets = (
+        tables.groupBy("names")
+        .agg(F.min("table_id").alias("set"))
+        .select("set", F.explode("names").alias("name"))
+        .join(rarity, "name")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "name")))["name"].alias("names"))
+    )
 
     size = F.size("names")
     # A set's overlap with a similar one leaves out at most this many of its names.
     beyond = size - F.ceil(size * F.lit(min_similarity) - F.lit(1e-9)).cast("int")
-    rare = sets.select("set", size.alias("size"), F.explode(F.slice("names", F.lit(1), beyond + 1)).alias("name"))
-    a, b = rare.toDF("a", "size_a", "name"), rare.toDF("b", "size_b", "name")
-    close = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * F.lit(min_similarity) - F.lit(1e-9)
+    rare = sets.select("set", size.alias("size"), F.posexplode(F.slice("names", F.lit(1), beyond + 1)).alias("before", "name"))
+    a, b = rare.toDF("a", "size_a", "before_a", "name"), rare.toDF("b", "size_b", "before_b", "name")
+    # From the first shared name on, two sets share no more names than either has left.
+    most = F.least(F.col("size_a") - F.col("before_a"), F.col("size_b") - F.col("before_b"))
+    close = most / (F.col("size_a") + F.col("size_b") - most) >= min_similarity
     candidates = a.join(b, "name").filter((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
     shared = F.size(F.array_intersect("names_a", "names_b"))
     compared = (
-        candidates.join(sets.toDF("names_a", "a"), "a")
-        .join(sets.toDF("names_b", "b"), "b")
+        candidates.join(sets.toDF("a", "names_a"), "a")
+        .join(sets.toDF("b", "names_b"), "b")
         .select("a", "b", shared.alias("n_shared"), (F.size("names_a") + F.size("names_b") - shared).alias("n_all"))
     )
     similar = compared.union(sets.select("set", "set", size, size))

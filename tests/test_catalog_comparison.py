@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from tablekit.plans import catalog_comparison as cc
@@ -98,3 +101,28 @@ def test_near_copies(spark, listing):
         (1, 5, "main.taxi.rides", "main.taxi.lost", 4, 0.8),
         (4, 5, "main.taxi.old", "main.taxi.lost", 4, 0.8),
     }
+
+
+@pytest.mark.parametrize("least", [0.3, 0.6, 0.8, 1.0])
+def test_every_near_copy_is_found(spark, tmp_path, least):
+    """A made-up listing with repeated rows, missing names and ids, and names that differ only in case."""
+    dice = random.Random(7)
+    names = {k: dice.sample("abcdefghijklÄÖ", dice.choice([2, 3, 5, 9, 10, 11, 12])) for k in range(60)}
+    names |= {k + 60: [*names[k], "m"] for k in range(20)} | {k + 80: [n.upper() for n in names[k]] for k in range(20)}
+    rows = [row for k, found in names.items() for row in columns(k, *found, None)]
+    rows += rows[::3] + columns(None, "x", "y", "z") + columns(None, "w") + columns(200, "Z", "y", "x", "W")
+    spark.createDataFrame(rows, LISTING_SCHEMAS[COLUMNS]).write.parquet(f"{tmp_path}/{COLUMNS}_later.parquet")
+    for name in (CATALOGS, SCHEMAS, f"{TABLES}_later"):
+        spark.createDataFrame([], LISTING_SCHEMAS[name.removesuffix("_later")]).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    sets = {k: {n.lower() for n in found} for k, found in names.items() if len(found) >= 3}
+    pairs = {(a, b, None, None, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a in sets for b in sets if a < b}
+    found = [tuple(r) for r in cc.near_copy_tables(spark, str(tmp_path), min_similarity=least).collect()]
+    assert len(found) == len(set(found)) and set(found) == {pair for pair in pairs if pair[5] >= least}
+
+
+def test_near_copies_gather_columns_by_table_at_once(spark, listing):
+    """Columns go straight to their table's task, not one by one to drop repeated rows first."""
+    plan = cc.near_copy_tables(spark, listing)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(table_id" in plan
+    assert not re.search(r"hashpartitioning\(table_id#\d+L, name#", plan)
